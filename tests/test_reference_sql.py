@@ -1,25 +1,33 @@
-"""Each query with reference SQL gives DuckDB's rows on the sample tables."""
+"""Each query with reference SQL gives DuckDB's rows on the sample tables.
 
+Every ``<NAME>_SQL`` constant in a plans module is paired with the
+``<name>_job`` function of the same module.
+"""
+
+import importlib
 import os
+import pkgutil
 
 import pytest
 
-from orderlake.plans import enrich, merge, reports
+import orderlake.plans
 from tests.oracle import assert_same_rows, duckdb_over
 
-CASES = {
-    "flatten_user_geo": (merge.flatten_user_geo_job, merge.FLATTEN_USER_GEO_SQL),
-    "load_and_merge": (merge.load_and_merge_job, merge.LOAD_AND_MERGE_SQL),
-    "derive_sales_columns": (enrich.derive_sales_columns_job, enrich.DERIVE_SALES_COLUMNS_SQL),
-    "sales_per_customer": (reports.sales_per_customer_job, reports.SALES_PER_CUSTOMER_SQL),
-    "avg_quantity_per_product": (reports.avg_quantity_per_product_job,
-                                 reports.AVG_QUANTITY_PER_PRODUCT_SQL),
-    "quantity_per_product": (reports.quantity_per_product_job, reports.QUANTITY_PER_PRODUCT_SQL),
-    "top_products": (reports.top_products_job, reports.TOP_PRODUCTS_SQL),
-    "top_customers": (reports.top_customers_job, reports.TOP_CUSTOMERS_SQL),
-    "monthly_sales": (reports.monthly_sales_job, reports.MONTHLY_SALES_SQL),
-    "quarterly_sales": (reports.quarterly_sales_job, reports.QUARTERLY_SALES_SQL),
-}
+
+def _cases():
+    cases = {}
+    for info in pkgutil.iter_modules(orderlake.plans.__path__):
+        mod = importlib.import_module(f"orderlake.plans.{info.name}")
+        for attr in dir(mod):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[:-4].lower()
+                job = getattr(mod, f"{name}_job", None)
+                if job is not None:
+                    cases[name] = (job, getattr(mod, attr))
+    return cases
+
+
+CASES = _cases()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
