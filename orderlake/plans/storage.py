@@ -33,7 +33,7 @@ INGEST_TABLE = "sales_ingested"
 CURRENT_PROFILES = "current_profiles"
 PROFILE_HISTORY = "profile_history"
 PAYLOAD_ERRORS = "payload_errors"
-FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 20000
 
 
 def detail_rows(merged: DataFrame) -> DataFrame:

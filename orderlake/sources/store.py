@@ -51,6 +51,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{shared_root(spark)}/tables").rstrip("/")
+        # live commit entries per table, as read from the log or written by
+        # this instance (saves re-reading the log after our own commits)
+        self._live: dict[str, list[dict]] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source: str) -> "TableStore":
@@ -67,10 +70,18 @@ class TableStore:
         return f"{self.root}/_commits/{name}"
 
     def _commit(self, name: str, rows: Sequence[tuple]) -> None:
+        live = self.current_commits(name)
         now = _now()
         data = [(v, s, p, b, files, now) for v, s, p, b, files in rows]
         (self.spark.createDataFrame(data, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._log(name)))
+        for v, slot, path, base, _ in rows:
+            entry = {"version": v, "slot": slot, "path": path, "base": base}
+            if slot == WHOLE:
+                live = [entry]
+            else:
+                live = [e for e in live if e["slot"] != slot] + [entry]
+        self._live[name] = live
 
     def commits(self, name: str) -> DataFrame | None:
         try:
@@ -82,14 +93,19 @@ class TableStore:
 
     def current_commits(self, name: str) -> list:
         """The live commit entries of a table (bounded by its slot count)."""
+        if name in self._live:
+            return list(self._live[name])
         log = self.commits(name)
         if log is None:
+            self._live[name] = []
             return []
         last_whole = log.filter(F.col("slot") == WHOLE).agg(F.max("version")).first()[0]
         live = log if last_whole is None else log.filter(F.col("version") >= last_whole)
         w = Window.partitionBy("slot").orderBy(F.desc("version"))
         latest = live.withColumn("rn", F.row_number().over(w)).filter("rn = 1")
-        return latest.select("version", "slot", "path", "base").orderBy("version").collect()
+        rows = latest.select("version", "slot", "path", "base").orderBy("version").collect()
+        self._live[name] = [r.asDict() for r in rows]
+        return list(self._live[name])
 
     def exists(self, name: str) -> bool:
         return bool(self.current_commits(name))
@@ -151,7 +167,7 @@ class TableStore:
         log = self.commits(name)
         if log is None:
             return None
-        live = {c["version"] for c in self.current_commits(name)}
+        live = {c["version"] for c in self.current_commits(name) if c["slot"] != WHOLE}
         if not live:
             return None
         return (log.filter(F.col("version").isin(sorted(live)))
