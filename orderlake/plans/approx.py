@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake.operators.graph import connected_components
+from orderlake.operators.joins import skew_aware_left_join
 from orderlake.plans.lines import dated, prepared
 from orderlake.sources import tables
 
@@ -87,7 +88,8 @@ def profile_identity_groups(profiles: DataFrame) -> DataFrame:
                                   F.lower(F.trim("username")).alias("v")))
             .filter(F.col("v").isNotNull() & (F.col("v") != "")).select("id", "k").distinct())
     hubs = keys.groupBy("k").agg(F.min("id").alias("hub"))
-    edges = keys.join(hubs, "k").select(F.col("id").alias("src"), F.col("hub").alias("dst"))
+    edges = skew_aware_left_join(keys, hubs, "k", "k").select(
+        F.col("id").alias("src"), F.col("hub").alias("dst"))
     vertices = p.select("id").distinct()
     comp = connected_components(vertices, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
