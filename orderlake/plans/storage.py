@@ -27,6 +27,8 @@ from orderlake.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 DETAIL_TABLE = "sales"
+REPORTS_TABLE = "sales_reports"
+BUNDLE_TABLE = "report_bundle"
 QUARANTINE_TABLE = "sales_invalid_dates"
 PARTITIONED_TABLE = "sales_by_month"
 INGEST_TABLE = "sales_ingested"
@@ -46,13 +48,20 @@ def invalid_date_rows(merged: DataFrame) -> DataFrame:
     return merged.filter((text != "") & order_day("order_date").isNull())
 
 
-def store_reports(store: TableStore, detail: DataFrame, prefix: str = "report_") -> dict[str, str]:
-    """Write the six standard reports of stored detail rows, each to its own table."""
-    base = reports.detail_base(detail)
-    versions = {}
-    for name, (fn, _, _) in reports.REPORTS.items():
-        versions[name] = store.replace(prefix + name, fn(base))
-    return versions
+def report_rows(base: DataFrame) -> DataFrame:
+    """The six standard reports of a report base as one long table."""
+    parts = [reports.as_long_rows(name, fn(base), key, value)
+             for name, (fn, key, value) in reports.REPORTS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def store_reports(store: TableStore, base: DataFrame, name: str = REPORTS_TABLE) -> DataFrame:
+    """Write the six reports in one job, one folder per report, and read them back."""
+    store.replace_partitions(name, report_rows(base), ["report"])
+    return store.read(name).select("report", "key", "value")
 
 
 def analyze_and_store(merged: DataFrame, store: TableStore) -> DataFrame:
@@ -63,7 +72,7 @@ def analyze_and_store(merged: DataFrame, store: TableStore) -> DataFrame:
     """
     store.replace(DETAIL_TABLE, detail_rows(merged))
     detail = store.read(DETAIL_TABLE)
-    store_reports(store, detail)
+    store_reports(store, reports.detail_base(detail))
     store.replace(QUARANTINE_TABLE, invalid_date_rows(merged))
     return detail
 
@@ -182,23 +191,15 @@ def incremental_file_ingest_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def six_report_bundle(order_lines: DataFrame, profiles: DataFrame, store: TableStore,
-                      prefix: str = "bundle_") -> DataFrame:
-    """The six reports computed from one shared pre-aggregate, each written to
-    its own table, then delivered together as one long table.
+                      name: str = BUNDLE_TABLE) -> DataFrame:
+    """The six reports in one job, each written to its own folder, delivered
+    together as one long table.
 
-    The pre-aggregate (per customer, product and month, weighted by profile
-    copies) is checkpointed once, so the six reports do not rescan the lines.
+    All six come from one shared pre-aggregate (per customer, product and
+    month, weighted by profile copies), so the order lines are scanned once.
     """
-    base = reports.weighted_base(order_lines, profiles,
-                                 ["customer_id", "product_id", "month"]).checkpoint()
-    parts = []
-    for name, (fn, key, value) in reports.REPORTS.items():
-        store.replace(prefix + name, fn(base))
-        parts.append(reports.as_long_rows(name, store.read(prefix + name), key, value))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    base = reports.weighted_base(order_lines, profiles, ["customer_id", "product_id", "month"])
+    return store_reports(store, base, name)
 
 
 def six_report_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
