@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from orderlake.session import shared_root
 
 WHOLE = "*"
+BUCKET = "bucket"
+UPSERT_BUCKETS = 64
 # Bumped when the layout of stored tables changes.
 STORE_FORMAT = 1
 COMMIT_SCHEMA = T.StructType([
@@ -143,6 +145,26 @@ class TableStore:
                              list(files) if files is not None else None)])
         return version
 
+    def upsert(self, name: str, updates: DataFrame, keys: Sequence[str],
+               buckets: int = UPSERT_BUCKETS) -> None:
+        """Insert or replace rows by ``keys``, rewriting only the touched buckets.
+
+        Rows are spread over ``buckets`` partitions by a hash of the keys; a
+        merge reads and rewrites just the buckets its updates fall in, so
+        its cost follows the size of the update, not of the table.
+        """
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+        updates = updates.withColumn(BUCKET, bucket)
+        touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]  # <= buckets
+        if not touched:
+            return
+        if self.exists(name):
+            current = self.read(name).filter(F.col(BUCKET).isin(touched))
+            kept = current.join(updates.select(*keys), [current[k].eqNullSafe(updates[k]) for k in keys],
+                                "left_anti")
+            updates = kept.unionByName(updates.select(*kept.columns))
+        self.replace_partitions(name, updates, [BUCKET])
+
     # -- reads ----------------------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         live = self.current_commits(name)
