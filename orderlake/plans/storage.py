@@ -164,14 +164,18 @@ def incremental_file_ingest(order_lines: DataFrame, profiles: DataFrame, store:
     record of what is done.  A batch that fails before its commit is simply
     redone on restart, and a rerun with no new files appends nothing.
     """
+    # one row per landed file with its first landing time; far smaller than
+    # the lines, so it is computed once per call and kept
+    files = (order_lines.groupBy("source_file").agg(F.min("ingested_at").alias("first_at"))
+             .checkpoint())
     done = 0
     while max_batches is None or done < max_batches:
-        files = order_lines.groupBy("source_file").agg(F.min("ingested_at").alias("first_at"))
+        pending = files
         seen = store.committed_files(name)
         if seen is not None:
-            files = files.join(seen, "source_file", "left_anti")
+            pending = pending.join(seen, "source_file", "left_anti")
         batch = [r["source_file"] for r in
-                 files.orderBy("first_at", "source_file").limit(files_per_batch).collect()]
+                 pending.orderBy("first_at", "source_file").limit(files_per_batch).collect()]
         if not batch:
             break
         batch_files = order_lines.sparkSession.createDataFrame(
