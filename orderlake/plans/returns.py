@@ -1,0 +1,81 @@
+"""Returns, sales channels by month, and profile email changes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+from orderlake import sql_snippets as _sql
+from orderlake.plans.lines import dated, exact_total, lines, prepared
+from orderlake.sources import landed_csv, tables
+
+
+def returns_by_product(order_lines: DataFrame) -> DataFrame:
+    """Per product, lines with a negative quantity (returns): how many, units
+    returned (as a positive number) and revenue given back (as a positive
+    number, lines without revenue skipped)."""
+    r = prepared(order_lines).filter(F.col("product_id").isNotNull() & (F.col("quantity") < 0))
+    return r.groupBy("product_id").agg(
+        lines().alias("return_lines"),
+        (-F.sum("quantity")).alias("returned_units"),
+        (-exact_total()).cast("double").alias("refunded"))
+
+
+def channel_month_sales(csv_lines: DataFrame) -> DataFrame:
+    """Revenue and lines per sales channel and calendar month of the landed CSV rows.
+
+    Rows are the parsed CSV rows with a valid order day; a null channel
+    (files without the column, or an empty field) is its own group.
+    """
+    rows = dated(landed_csv.csv_scan(csv_lines))
+    return rows.groupBy("channel", "order_year", F.month("order_day").alias("month")).agg(
+        lines().alias("lines"), exact_total().cast("double").alias("revenue"))
+
+
+def email_changes(profiles: DataFrame) -> DataFrame:
+    """Profile ids whose email differs from the previous fetched version.
+
+    Versions are the distinct fetch times of an id (the row with the
+    greatest email, name, username wins a shared fetch time); one output row
+    per version whose email differs from the version before it, nulls
+    compared as values.
+    """
+    flat = profiles.filter(F.col("id").isNotNull())
+    best = F.max(F.struct("email", "name", "username")).alias("v")
+    versions = flat.groupBy("id", "fetched_at").agg(best).select(
+        "id", "fetched_at", F.col("v.email").alias("email"))
+    w = Window.partitionBy("id").orderBy("fetched_at")
+    with_prev = versions.select(
+        "id", F.col("fetched_at").alias("changed_at"),
+        F.lag("email").over(w).alias("old_email"), F.col("email").alias("new_email"),
+        F.lag("fetched_at").over(w).alias("prev_fetched_at"))
+    return with_prev.filter(F.col("prev_fetched_at").isNotNull()
+                            & ~F.col("old_email").eqNullSafe(F.col("new_email"))).drop("prev_fetched_at")
+
+
+def returns_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns_by_product(tables.order_lines(spark, tables_dir))
+
+
+def channel_month_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_month_sales(tables.csv_lines(spark, tables_dir))
+
+
+def email_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return email_changes(tables.user_profiles(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, views order_lines and user_profiles).
+RETURNS_BY_PRODUCT_SQL = f"""
+SELECT product_id, count(*) AS return_lines, (-sum(quantity))::BIGINT AS returned_units,
+       (-coalesce(sum({_sql.REVENUE_KEY}), 0))::DOUBLE AS refunded
+FROM order_lines WHERE product_id IS NOT NULL AND quantity < 0 GROUP BY product_id"""
+
+EMAIL_CHANGES_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY id, fetched_at ORDER BY email DESC NULLS LAST,
+             name DESC NULLS LAST, username DESC NULLS LAST) AS rn
+           FROM user_profiles WHERE id IS NOT NULL),
+v AS (SELECT id, fetched_at, email FROM r WHERE rn = 1),
+p AS (SELECT id, fetched_at AS changed_at, lag(email) OVER (PARTITION BY id ORDER BY fetched_at) AS old_email,
+             email AS new_email, lag(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at) AS prev FROM v)
+SELECT id, changed_at, old_email, new_email FROM p
+WHERE prev IS NOT NULL AND old_email IS DISTINCT FROM new_email"""

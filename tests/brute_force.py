@@ -118,3 +118,21 @@ def decode_payload(status: int, body: str):
                     "name": o.get("name"), "username": o.get("username"),
                     "email": o.get("email"), "lat": geo.get("lat"), "lng": geo.get("lng")})
     return out
+
+
+def parse_day(text):
+    """The day named by order-date text (M/d/yyyy or yyyy-MM-dd), else None."""
+    import datetime as dt
+    t = text.strip()
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", t)
+    if m:
+        month, day, year = map(int, m.groups())
+    else:
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})", t)
+        if not m:
+            return None
+        year, month, day = map(int, m.groups())
+    try:
+        return dt.date(year, month, day)
+    except ValueError:
+        return None

@@ -88,3 +88,26 @@ def test_field_splitting_edge_cases(spark):
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [r.f for r in df.select(landed_csv.split_fields(df["line"]).alias("f")).collect()]
     assert got == [brute_force.split_csv(s) for s in lines]
+
+
+def test_channel_month_sales_sum_to_channel_sales(spark, tables_dir):
+    import datetime as dt
+    from orderlake.plans import returns
+    expected = brute_force.classify(_csv_rows(tables_dir))
+    totals = {}
+    for state, parsed in expected.values():
+        if state != "kept" or parsed["order_date"] is None:
+            continue
+        day = brute_force.parse_day(parsed["order_date"])
+        if day is None:
+            continue
+        key = (parsed["channel"], day.year, day.month)
+        t = totals.setdefault(key, [0, 0.0])
+        t[0] += 1
+        if parsed["quantity"] is not None and parsed["price"] is not None:
+            t[1] += parsed["quantity"] * parsed["price"]
+    got = {(r.channel, r.order_year, r.month): (r.lines, r.revenue)
+           for r in returns.channel_month_sales_job(spark, tables_dir).collect()}
+    assert set(got) == set(totals)
+    for k, (n, rev) in totals.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(rev, rel=1e-9)
