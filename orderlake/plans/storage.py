@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake import schemas
 from orderlake import sql_snippets as _sql
@@ -18,7 +18,7 @@ from orderlake.functions import order_day, strip_space
 from orderlake.plans import reports
 from orderlake.plans.enrich import derive_sales_columns
 from orderlake.plans.merge import load_and_merge
-from orderlake.plans.profiles import profile_history
+from orderlake.plans.profiles import flat_versions, history_of_versions, latest_profile_rows
 from orderlake.plans.landing import upsert_profiles_from_payloads
 from orderlake.sources import profile_payloads as payload_source
 from orderlake.sources import tables
@@ -101,23 +101,13 @@ def full_run(spark: SparkSession, tables_dir: str, store: TableStore | None = No
         if raise_errors:
             raise
         log.exception("full run failed; the stored detail table is unchanged")
-        return spark.createDataFrame([], detail_schema())
+        return spark.createDataFrame([], schemas.DETAIL)
 
 
 def full_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_run(spark, tables_dir)
 
 
-def detail_schema():
-    from pyspark.sql import types as T
-    fields = list(schemas.ORDER_LINES.fields)
-    fields[5] = T.StructField("order_date", T.TimestampNTZType())
-    fields += [T.StructField(c, T.StringType()) for c in schemas.PROFILE_JOIN_COLUMNS]
-    fields += [T.StructField("total_sales", T.DoubleType()), T.StructField("month", T.IntegerType()),
-               T.StructField("quarter", T.IntegerType())]
-    return T.StructType(fields)
-
-
 def table_round_trip(df: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Replace table ``name`` with ``df`` (rows and schema) and read it back."""
     store.replace(name, df)
@@ -125,7 +115,8 @@ def table_round_trip(df: DataFrame, store: TableStore, name: str) -> DataFrame:
 
 
 def table_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_round_trip(tables.order_lines(spark, tables_dir), TableStore.for_source(spark, tables_dir), "order_lines")
+    store = TableStore.for_source(spark, tables_dir)
+    return table_round_trip(tables.order_lines(spark, tables_dir), store, "order_lines")
 
 
 PARTITIONED_COLUMNS = [*schemas.DETAIL_COLUMNS[:14], "order_year", "month", "quarter"]
@@ -185,13 +176,14 @@ def incremental_file_ingest(order_lines: DataFrame, profiles: DataFrame, store:
                            _batch_id(batch), batch)
         done += 1
     if not store.exists(name):
-        return order_lines.sparkSession.createDataFrame([], detail_schema())
+        return order_lines.sparkSession.createDataFrame([], schemas.DETAIL)
     return store.read(name).select(*schemas.DETAIL_COLUMNS)
 
 
 def incremental_file_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = TableStore.for_source(spark, tables_dir)
     return incremental_file_ingest(tables.order_lines(spark, tables_dir),
-                                   tables.user_profiles(spark, tables_dir), TableStore.for_source(spark, tables_dir))
+                                   tables.user_profiles(spark, tables_dir), store)
 
 
 def six_report_bundle(order_lines: DataFrame, profiles: DataFrame, store: TableStore,
@@ -207,14 +199,14 @@ def six_report_bundle(order_lines: DataFrame, profiles: DataFrame, store: TableS
 
 
 def six_report_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = TableStore.for_source(spark, tables_dir)
     return six_report_bundle(tables.order_lines(spark, tables_dir),
-                             tables.user_profiles(spark, tables_dir), TableStore.for_source(spark, tables_dir))
+                             tables.user_profiles(spark, tables_dir), store)
 
 
 def store_latest_profiles(profiles: DataFrame, store: TableStore,
                           name: str = CURRENT_PROFILES) -> DataFrame:
     """Replace the current-profile table with the latest version of each id."""
-    from orderlake.plans.profiles import latest_profile_rows
     store.replace(name, latest_profile_rows(profiles))
     return store.read(name)
 
@@ -223,25 +215,20 @@ def merge_profile_history(profiles: DataFrame, store: TableStore,
                           name: str = PROFILE_HISTORY) -> DataFrame:
     """Merge new profile rows into the history table, closing prior versions.
 
-    Only ids present in the new rows are recomputed (from their stored
-    versions plus the new rows); every other id keeps its stored rows.
+    Only ids present in the new rows are recomputed, from their stored
+    versions plus the new rows; every other id keeps its stored rows.
     """
-    new_flat = profiles
+    new = flat_versions(profiles)
     if not store.exists(name):
-        store.replace(name, profile_history(new_flat))
+        store.replace(name, history_of_versions(new))
         return store.read(name)
     old = store.read(name)
-    touched = new_flat.filter(F.col("id").isNotNull()).select("id").distinct()
+    touched = new.filter(F.col("id").isNotNull()).select("id").distinct()
     kept = old.join(touched, "id", "left_anti")
     old_versions = old.join(touched, "id", "left_semi").select(
-        "id", "name", "username", "email",
-        F.struct(F.lit(None).cast("string").alias("street"), F.lit(None).cast("string").alias("suite"),
-                 F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("zipcode"),
-                 F.struct("lat", "lng").alias("geo")).alias("address"),
-        F.col("valid_from").alias("fetched_at"))
-    new_rows = new_flat.select("id", "name", "username", "email", "address", "fetched_at")
-    merged = profile_history(old_versions.unionByName(new_rows, allowMissingColumns=True))
-    store.replace(name, kept.unionByName(merged))
+        "id", "name", "username", "email", "lat", "lng", F.col("valid_from").alias("fetched_at"))
+    recomputed = history_of_versions(old_versions.unionByName(new))
+    store.replace(name, kept.unionByName(recomputed))
     return store.read(name)
 
 
@@ -268,15 +255,18 @@ def upsert_profiles(payloads: DataFrame, store: TableStore, name: str = CURRENT_
 
 
 def upsert_profiles_from_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert_profiles(tables.profile_payloads(spark, tables_dir), TableStore.for_source(spark, tables_dir))
+    store = TableStore.for_source(spark, tables_dir)
+    return upsert_profiles(tables.profile_payloads(spark, tables_dir), store)
 
 
 def latest_profile_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_latest_profiles(tables.user_profiles(spark, tables_dir), TableStore.for_source(spark, tables_dir))
+    store = TableStore.for_source(spark, tables_dir)
+    return store_latest_profiles(tables.user_profiles(spark, tables_dir), store)
 
 
 def profile_history_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_profile_history(tables.user_profiles(spark, tables_dir), TableStore.for_source(spark, tables_dir))
+    store = TableStore.for_source(spark, tables_dir)
+    return merge_profile_history(tables.user_profiles(spark, tables_dir), store)
 
 
 # Reference SQL (DuckDB, views order_lines and user_profiles) of the stored

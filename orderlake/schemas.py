@@ -77,3 +77,10 @@ TABLE_SCHEMAS = {
     "csv_lines": CSV_LINES,
     "profile_payloads": PROFILE_PAYLOADS,
 }
+
+DETAIL = T.StructType(
+    [T.StructField("order_date", T.TimestampNTZType()) if f.name == "order_date" else f
+     for f in ORDER_LINES.fields]
+    + [T.StructField(c, T.StringType()) for c in PROFILE_JOIN_COLUMNS]
+    + [T.StructField("total_sales", T.DoubleType()), T.StructField("month", T.IntegerType()),
+       T.StructField("quarter", T.IntegerType())])
