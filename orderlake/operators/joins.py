@@ -27,8 +27,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from orderlake.session import shuffle_partitions
 
-# Largest number of other-side rows broadcast for the hot keys.
+# Largest other side broadcast for the hot keys: rows, and bytes of its
+# values (counted before broadcasting; strings by their UTF-8 length).
 HOT_BROADCAST_ROWS = 2_000_000
+HOT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Target number of large-side rows per salted task.
 SALT_TARGET_ROWS = 5_000_000
 # Smallest share of rows that can make a key hot (bounds the key list).
@@ -75,6 +77,25 @@ def find_hot_keys(df: DataFrame, key: str, share: float | None = None) -> HotKey
     return HotKeys(values, has_null, max((r[1] for r in rows), default=0))
 
 
+def measure(df: DataFrame) -> tuple[int, int]:
+    """Rows and approximate value bytes of ``df`` (8 per fixed-width value,
+    UTF-8 length for strings, serialized length for nested values)."""
+    sizes = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        if t == "string":
+            sizes.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        elif t.startswith(("struct", "array", "map")):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(F.col(f.name))), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    total = sizes[0]
+    for s in sizes[1:]:
+        total = total + s
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(total.cast("bigint")).alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
+
+
 def _condition(left: DataFrame, left_key: str, right: DataFrame, null_safe: bool) -> Column:
     lk, rk = left[left_key], right[_RIGHT_KEY]
     return lk.eqNullSafe(rk) if null_safe else lk == rk
@@ -107,8 +128,8 @@ def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str,
     right_hot = right.filter(hot.flag(right[_RIGHT_KEY]))
 
     cold = plain(left_cold, right)
-    right_hot_rows = right_hot.count()
-    if right_hot_rows <= HOT_BROADCAST_ROWS:
+    right_hot_rows, right_hot_bytes = measure(right_hot)
+    if right_hot_rows <= HOT_BROADCAST_ROWS and right_hot_bytes <= HOT_BROADCAST_BYTES:
         hot_part = plain(left_hot, F.broadcast(right_hot))
     else:
         salts = int(min(max(2, math.ceil(hot.max_rows / SALT_TARGET_ROWS)),

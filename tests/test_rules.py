@@ -114,3 +114,26 @@ def test_global_rank_matches_competition_rank(spark):
     expected = {i: (None if v is None else 1 + sum(1 for w in values if w is not None and w > v))
                 for i, v in enumerate(values)}
     assert got == expected
+
+
+def test_product_pairs_split_a_hot_order_without_changing_counts(spark, monkeypatch):
+    from orderlake.plans import products
+    monkeypatch.setattr(products, "PAIR_SALT_ROWS", 3)
+    # made-up baskets: order 1 is huge (reused number), orders 2-4 are small
+    rows = [(1, 1, p, 1, 1.0, "1/1/2023") for p in range(1, 40)]
+    rows += [(2, 2, 1, 1, 1.0, "1/1/2023"), (2, 2, 2, 1, 1.0, "1/1/2023"),
+             (3, 3, 1, 1, 1.0, "1/1/2023"), (3, 3, 2, 1, 1.0, "1/1/2023"), (3, 3, 2, 1, 1.0, "1/1/2023"),
+             (4, 4, 5, 1, 1.0, "1/1/2023"), (4, 4, None, 1, 1.0, "1/1/2023")]
+    df = lines(spark, rows)
+    got = {(r.product_a, r.product_b): r.orders for r in products.product_pairs(df).collect()}
+    baskets = {}
+    for o, _, p, *_ in rows:
+        if p is not None:
+            baskets.setdefault(o, set()).add(p)
+    expected = {}
+    for items in baskets.values():
+        for a in items:
+            for b in items:
+                if a < b:
+                    expected[(a, b)] = expected.get((a, b), 0) + 1
+    assert got == {k: v for k, v in expected.items() if v >= 2}
