@@ -232,26 +232,34 @@ def merge_profile_history(profiles: DataFrame, store: TableStore,
     return store.read(name)
 
 
+PROFILE_FIELDS = ["id", "name", "username", "email", "lat", "lng", "fetched_at", "payload_id"]
+_PROFILE_SCHEMA = ("id bigint, name string, username string, email string, lat string, lng string, "
+                   "fetched_at timestamp_ntz, payload_id bigint")
+
+
+def _latest_with_bucket(rows: DataFrame) -> DataFrame:
+    best = F.max(F.struct("fetched_at", "payload_id", "name", "username", "email", "lat", "lng"))
+    return (rows.groupBy("id", "bucket").agg(best.alias("v"))
+            .select("id", "v.name", "v.username", "v.email", "v.lat", "v.lng",
+                    "v.fetched_at", "v.payload_id", "bucket"))
+
+
 def upsert_profiles(payloads: DataFrame, store: TableStore, name: str = CURRENT_PROFILES + "_api",
                     errors: str = PAYLOAD_ERRORS) -> DataFrame:
     """Merge decoded responses into the current-profile table; record failures.
 
     Merging is by id with the latest fetch winning (ties to the larger
     payload id), so merging the same payloads again, or in another order,
-    gives the same table.
+    gives the same table.  Only the hash buckets of the ids in ``payloads``
+    are rewritten.
     """
-    incoming = upsert_profiles_from_payloads(payloads)
+    incoming = upsert_profiles_from_payloads(payloads).select(*PROFILE_FIELDS)
+    store.upsert(name, incoming, ["id"], resolve=_latest_with_bucket)
     bad = payload_source.payload_errors(payloads)
-    if store.exists(name):
-        previous = store.read(name)
-        incoming = payload_source.latest_records(
-            previous.unionByName(incoming))
-    store.replace(name, incoming)
-    if store.exists(errors):
-        bad = store.read(errors).unionByName(bad).dropDuplicates(["payload_id"])
-    store.replace(errors, bad)
-    return store.read(name).select("id", "name", "username", "email", "lat", "lng",
-                                   "fetched_at", "payload_id")
+    store.upsert(errors, bad, ["payload_id"])
+    if not store.exists(name):
+        return store.spark.createDataFrame([], _PROFILE_SCHEMA)
+    return store.read(name).select(*PROFILE_FIELDS)
 
 
 def upsert_profiles_from_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,12 +146,15 @@ class TableStore:
         return version
 
     def upsert(self, name: str, updates: DataFrame, keys: Sequence[str],
-               buckets: int = UPSERT_BUCKETS) -> None:
+               buckets: int = UPSERT_BUCKETS, resolve=None) -> None:
         """Insert or replace rows by ``keys``, rewriting only the touched buckets.
 
         Rows are spread over ``buckets`` partitions by a hash of the keys; a
         merge reads and rewrites just the buckets its updates fall in, so
-        its cost follows the size of the update, not of the table.
+        its cost follows the size of the update, not of the table.  By
+        default an update replaces the stored row of its key; ``resolve``,
+        given the stored and new rows together, may pick the survivors
+        instead (it must keep the ``bucket`` column).
         """
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
         updates = updates.withColumn(BUCKET, bucket)
@@ -160,9 +163,14 @@ class TableStore:
             return
         if self.exists(name):
             current = self.read(name).filter(F.col(BUCKET).isin(touched))
-            kept = current.join(updates.select(*keys), [current[k].eqNullSafe(updates[k]) for k in keys],
-                                "left_anti")
-            updates = kept.unionByName(updates.select(*kept.columns))
+            if resolve is not None:
+                updates = resolve(current.unionByName(updates.select(*current.columns)))
+            else:
+                kept = current.join(updates.select(*keys),
+                                    [current[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
+                updates = kept.unionByName(updates.select(*kept.columns))
+        elif resolve is not None:
+            updates = resolve(updates)
         self.replace_partitions(name, updates, [BUCKET])
 
     # -- reads ----------------------------------------------------------
