@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from orderlake.operators.joins import skew_aware_left_join
+from orderlake.operators.joins import find_hot_keys, skew_aware_left_join
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -22,11 +22,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .filter(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    hubs = find_hot_keys(und, "dst")  # the edges never change, nor do their hot vertices
     while True:
-        from_neighbours = skew_aware_left_join(und, labels, "dst", "id").select(
+        from_neighbours = skew_aware_left_join(und, labels, "dst", "id", hot=hubs).select(
             F.col("src").alias("id"), "label")
         candidate = (labels.unionByName(from_neighbours)
-                     .groupBy("id").agg(F.min("label").alias("label")))
+                     .groupBy("id").agg(F.min("label").alias("label"))).checkpoint()
         # pointer jumping: adopt the label of the vertex the label names
         jumped = skew_aware_left_join(
             candidate, candidate.select(F.col("id").alias("lid"), F.col("label").alias("l2")),
