@@ -103,11 +103,18 @@ def _condition(left: DataFrame, left_key: str, right: DataFrame, null_safe: bool
 
 def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str,
                          right_key: str, null_safe: bool = False,
-                         hot: HotKeys | None = None) -> DataFrame:
+                         hot: HotKeys | None = None,
+                         materialize_left: bool = False) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` (or ``<=>``).
 
     Output: all left columns, then the right columns other than ``right_key``.
+    Finding hot keys reads the left side, and with hot keys it is read by
+    two branches; when it is costly to compute (not a plain scan),
+    ``materialize_left`` checkpoints it first so every reader gets the
+    stored rows.
     """
+    if materialize_left:
+        left = left.checkpoint()
     right = right.withColumnRenamed(right_key, _RIGHT_KEY)
     right_cols = [c for c in right.columns if c != _RIGHT_KEY]
 

@@ -111,3 +111,32 @@ def test_channel_month_sales_sum_to_channel_sales(spark, tables_dir):
     assert set(got) == set(totals)
     for k, (n, rev) in totals.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(rev, rel=1e-9)
+
+
+def _latest_records(tables_dir):
+    rows = duckdb.sql(f"""SELECT payload_id, fetched_at, status, body
+                          FROM '{tables_dir}/profile_payloads.parquet'""").fetchall()
+    best = {}
+    for pid, fetched, status, body in rows:
+        for rec in brute_force.decode_payload(status, body) or []:
+            if rec["id"] is None:
+                continue
+            key = (fetched, pid, rec["name"] or "", rec["username"] or "", rec["email"] or "")
+            if rec["id"] not in best or key > best[rec["id"]][0]:
+                best[rec["id"]] = (key, rec)
+    return {i: r for i, (_, r) in best.items()}
+
+
+def test_merge_from_landing_joins_latest_record(spark, tables_dir):
+    expected_rows = brute_force.classify(_csv_rows(tables_dir))
+    latest = _latest_records(tables_dir)
+    exp = []
+    for (_, _), (state, p) in expected_rows.items():
+        if state != "kept":
+            continue
+        prof = latest.get(p["customer_id"]) if p["customer_id"] is not None else None
+        exp.append((p["order_id"], p["customer_id"], p["product_id"], p["quantity"], p["price"],
+                    p["order_date"], *(prof[c] if prof else None
+                                       for c in ("name", "username", "email", "lat", "lng"))))
+    got = [tuple(r) for r in landing.load_and_merge_from_landing_job(spark, tables_dir).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, exp))
