@@ -32,7 +32,7 @@ WHOLE = "*"
 BUCKET = "bucket"
 UPSERT_BUCKETS = 64
 # Bumped when the layout of stored tables changes.
-STORE_FORMAT = 1
+STORE_FORMAT = 2
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("slot", T.StringType()),
