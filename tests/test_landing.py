@@ -91,7 +91,6 @@ def test_field_splitting_edge_cases(spark):
 
 
 def test_channel_month_sales_sum_to_channel_sales(spark, tables_dir):
-    import datetime as dt
     from orderlake.plans import returns
     expected = brute_force.classify(_csv_rows(tables_dir))
     totals = {}
