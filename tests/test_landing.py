@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from orderlake.plans import landing
-from orderlake.sources import landed_csv
+from orderlake.sources import landed_csv, tables
 from tests import brute_force
 
 
@@ -139,3 +139,13 @@ def test_merge_from_landing_joins_latest_record(spark, tables_dir):
                                        for c in ("name", "username", "email", "lat", "lng"))))
     got = [tuple(r) for r in landing.load_and_merge_from_landing_job(spark, tables_dir).collect()]
     assert sorted(map(repr, got)) == sorted(map(repr, exp))
+
+
+def test_profile_upsert_keeps_latest_record_per_id(spark, tables_dir):
+    latest = _latest_records(tables_dir)
+    payloads = tables.profile_payloads(spark, tables_dir)
+    got = {r.id: r for r in landing.upsert_profiles_from_payloads(payloads).collect()}
+    assert set(got) == set(latest)
+    for i, rec in latest.items():
+        assert tuple(getattr(got[i], c) for c in ("name", "username", "email", "lat", "lng")) == \
+            tuple(rec[c] for c in ("name", "username", "email", "lat", "lng"))
