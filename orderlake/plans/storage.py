@@ -59,8 +59,12 @@ def report_rows(base: DataFrame) -> DataFrame:
 
 
 def store_reports(store: TableStore, base: DataFrame, name: str = REPORTS_TABLE) -> DataFrame:
-    """Write the six reports in one job, one folder per report, and read them back."""
-    store.replace_partitions(name, report_rows(base), ["report"])
+    """Write the six reports, one folder per report, and read them back.
+
+    The report base is checkpointed first: the six reports then read it
+    instead of each recomputing it from the lines.
+    """
+    store.replace_partitions(name, report_rows(base.checkpoint()), ["report"])
     return store.read(name).select("report", "key", "value")
 
 
@@ -192,7 +196,8 @@ def six_report_bundle(order_lines: DataFrame, profiles: DataFrame, store: TableS
     together as one long table.
 
     All six come from one shared pre-aggregate (per customer, product and
-    month, weighted by profile copies), so the order lines are scanned once.
+    month, weighted by profile copies), computed and checkpointed once, so
+    the order lines are scanned once.
     """
     base = reports.weighted_base(order_lines, profiles, ["customer_id", "product_id", "month"])
     return store_reports(store, base, name)
