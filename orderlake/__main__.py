@@ -3,6 +3,11 @@
     python -m orderlake list
     python -m orderlake run sales_per_customer --tables /data/landed --show 20
     python -m orderlake run daily_revenue --tables /data/landed --out /data/out/daily
+    python -m orderlake files --sales /data/in/sales --profiles /data/in/users
+
+``files`` runs the whole flow from landed sales CSV files and profile JSON
+files: merge, enrich, store the detail table and reports (under the shared
+folder named by ``spark.checkpoint.dir``), then show the stored rows.
 """
 
 from __future__ import annotations
@@ -39,8 +44,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
+    files = sub.add_parser("files", help="load, enrich, report and store from CSV and JSON files")
+    files.add_argument("--sales", required=True, help="folder of sales CSV files with a header")
+    files.add_argument("--profiles", required=True, help="folder of profile JSON array files")
+    files.add_argument("--show", type=int, default=5)
+    files.add_argument("--master")
     args = parser.parse_args(argv)
 
+    if args.command == "files":
+        from orderlake.plans.storage import run_from_files
+        from orderlake.session import build_session
+        from orderlake.sources.store import TableStore
+        spark = build_session(master=args.master)
+        store = TableStore.for_source(spark, f"{args.sales}|{args.profiles}")
+        run_from_files(spark, args.sales, args.profiles, store).show(args.show, truncate=False)
+        return 0
     jobs = job_catalog()
     if args.command == "list":
         for name in sorted(jobs):

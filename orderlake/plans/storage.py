@@ -22,6 +22,7 @@ from orderlake.plans.profiles import flat_versions, history_of_versions, latest_
 from orderlake.plans.landing import upsert_profiles_from_payloads
 from orderlake.sources import profile_payloads as payload_source
 from orderlake.sources import tables
+from orderlake.sources.files import read_profiles_json, read_sales_csv
 from orderlake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -39,8 +40,11 @@ FILES_PER_BATCH = 20000
 
 
 def detail_rows(merged: DataFrame) -> DataFrame:
-    """Merged rows with revenue and calendar columns, in detail-table order."""
-    return derive_sales_columns(merged).select(*schemas.DETAIL_COLUMNS)
+    """Merged rows with revenue and calendar columns appended.
+
+    For order lines these are exactly the detail table's columns.
+    """
+    return derive_sales_columns(merged)
 
 
 def invalid_date_rows(merged: DataFrame) -> DataFrame:
@@ -112,6 +116,17 @@ def full_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_run(spark, tables_dir)
 
 
+def run_from_files(spark: SparkSession, sales_path: str, profiles_path: str,
+                   store: TableStore) -> DataFrame:
+    """The whole flow from landed files: read sales CSV files (columns bound
+    by header name) and profile JSON files, merge, enrich, store the detail
+    table, write the six reports, and read the stored table back."""
+    sales = read_sales_csv(spark, sales_path)
+    profiles = read_profiles_json(spark, profiles_path)
+    analyze_and_store(load_and_merge(sales, profiles), store)
+    return store.read(DETAIL_TABLE)
+
+
 def table_round_trip(df: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Replace table ``name`` with ``df`` (rows and schema) and read it back."""
     store.replace(name, df)

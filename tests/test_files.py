@@ -58,3 +58,27 @@ def test_json_profiles_join_keeps_unmatched_sales(spark, landed):
     assert [tuple(r) for r in reports.monthly_sales(base).collect()] == [(1, 100.0), (2, 45.0), (3, 70.0)]
     assert [tuple(r) for r in reports.quarterly_sales(base).collect()] == [(1, 215.0)]
     assert [r.customer_id for r in reports.top_customers(base).collect()] == [1, 3, 4, 2]
+
+
+def test_whole_flow_from_files(spark, landed, fresh_root):
+    from orderlake.plans.storage import run_from_files
+    from orderlake.sources.store import TableStore
+    store = TableStore(spark, fresh_root + "/store")
+    out = run_from_files(spark, os.path.join(landed, "sales"), os.path.join(landed, "users"), store)
+    assert out.columns == ["product_id", "customer_id", "quantity", "price", "order_date", "order_id",
+                           "note", "name", "username", "email", "lat", "lng", "total_sales", "month",
+                           "quarter"]
+    assert sorted(r.total_sales for r in out.collect()) == [45.0, 60.0, 70.0, 100.0]
+    reports_table = store.read("sales_reports")
+    assert {r.report for r in reports_table.select("report").distinct().collect()} == {
+        "sales_per_customer", "avg_quantity_per_product", "top_products", "top_customers",
+        "monthly_sales", "quarterly_sales"}
+
+
+def test_clashing_sales_columns_get_suffixes(spark, landed):
+    sales = read_sales_csv(spark, os.path.join(landed, "sales")).withColumnRenamed("note", "name")
+    users = read_profiles_json(spark, os.path.join(landed, "users"))
+    merged = load_and_merge(sales, users)
+    assert "name_x" in merged.columns and "name_y" in merged.columns and "name" not in merged.columns
+    row = merged.filter("order_id = 1").first()
+    assert (row.name_x, row.name_y) == ("a", "Ann")
