@@ -79,3 +79,49 @@ p AS (SELECT id, fetched_at AS changed_at, lag(email) OVER (PARTITION BY id ORDE
              email AS new_email, lag(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at) AS prev FROM v)
 SELECT id, changed_at, old_email, new_email FROM p
 WHERE prev IS NOT NULL AND old_email IS DISTINCT FROM new_email"""
+
+
+def profile_coverage_by_month(order_lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per calendar month of the order day: lines and revenue, and the part of
+    them whose customer has at least one profile row (null ids never count).
+
+    Lines are aggregated per customer and month before meeting the profile
+    ids, so the join sees one row per customer and month.
+    """
+    per = (dated(order_lines)
+           .groupBy("customer_id", "order_year", F.month("order_day").alias("month"))
+           .agg(lines().alias("n"), exact_total().alias("rev")))
+    ids = profiles.filter(F.col("id").isNotNull()).select("id").distinct()
+    flagged = per.join(ids, per["customer_id"] == ids["id"], "left").select(
+        per["*"], ids["id"].isNotNull().alias("profiled"))
+    out = flagged.groupBy("order_year", "month").agg(
+        F.sum("n").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("profiled"), F.col("n"))), F.lit(0).cast("bigint"))
+        .alias("profiled_lines"),
+        F.sum("rev").alias("rev"),
+        F.coalesce(F.sum(F.when(F.col("profiled"), F.col("rev"))), F.lit(0).cast("decimal(38,6)"))
+        .alias("profiled_rev"))
+    return out.select(
+        "order_year", "month", "lines", "profiled_lines",
+        F.col("rev").cast("double").alias("revenue"),
+        F.col("profiled_rev").cast("double").alias("profiled_revenue"),
+        (F.col("profiled_lines") / F.col("lines")).alias("line_coverage"))
+
+
+def profile_coverage_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile_coverage_by_month(tables.order_lines(spark, tables_dir),
+                                     tables.user_profiles(spark, tables_dir))
+
+
+PROFILE_COVERAGE_BY_MONTH_SQL = f"""
+WITH d AS (SELECT *, {_sql.order_day()} AS order_day, {_sql.REVENUE_KEY} AS rev FROM order_lines),
+p AS (SELECT DISTINCT id FROM user_profiles WHERE id IS NOT NULL),
+f AS (SELECT year(order_day)::INTEGER AS order_year, month(order_day)::INTEGER AS month, rev,
+             customer_id IN (SELECT id FROM p) AS profiled
+      FROM d WHERE order_day IS NOT NULL)
+SELECT order_year, month, count(*) AS lines,
+       count(*) FILTER (WHERE coalesce(profiled, false)) AS profiled_lines,
+       coalesce(sum(rev), 0)::DOUBLE AS revenue,
+       coalesce(sum(rev) FILTER (WHERE coalesce(profiled, false)), 0)::DOUBLE AS profiled_revenue,
+       (count(*) FILTER (WHERE coalesce(profiled, false)))::DOUBLE / count(*) AS line_coverage
+FROM f GROUP BY order_year, month"""
