@@ -1,4 +1,4 @@
-"""Returns, sales channels by month, and profile email changes."""
+"""Returns, sales channels by month, profile email changes and profile coverage."""
 
 from __future__ import annotations
 

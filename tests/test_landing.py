@@ -91,7 +91,7 @@ def test_field_splitting_edge_cases(spark):
 
 
 def test_channel_month_sales_sum_to_channel_sales(spark, tables_dir):
-    from orderlake.plans import returns
+    from orderlake.plans import insights
     expected = brute_force.classify(_csv_rows(tables_dir))
     totals = {}
     for state, parsed in expected.values():
@@ -106,7 +106,7 @@ def test_channel_month_sales_sum_to_channel_sales(spark, tables_dir):
         if parsed["quantity"] is not None and parsed["price"] is not None:
             t[1] += parsed["quantity"] * parsed["price"]
     got = {(r.channel, r.order_year, r.month): (r.lines, r.revenue)
-           for r in returns.channel_month_sales_job(spark, tables_dir).collect()}
+           for r in insights.channel_month_sales_job(spark, tables_dir).collect()}
     assert set(got) == set(totals)
     for k, (n, rev) in totals.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(rev, rel=1e-9)
