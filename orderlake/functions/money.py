@@ -41,11 +41,6 @@ def revenue_sum(revenue: Column | str, exact_input: bool = False) -> Column:
     return F.coalesce(F.sum(rev), F.lit(0).cast(EXACT)).cast("double")
 
 
-def exact_revenue_sum(revenue: Column | str) -> Column:
-    """Sum of exact decimal revenue kept exact (for ranking and re-summing)."""
-    return F.coalesce(F.sum(as_col(revenue)), F.lit(0).cast(EXACT))
-
-
 def units_sum(quantity="quantity") -> Column:
     """Sum of non-null quantities; 0 when there are none."""
     return F.coalesce(F.sum(as_col(quantity)), F.lit(0).cast("bigint"))

@@ -137,3 +137,18 @@ def test_product_pairs_split_a_hot_order_without_changing_counts(spark, monkeypa
                 if a < b:
                     expected[(a, b)] = expected.get((a, b), 0) + 1
     assert got == {k: v for k, v in expected.items() if v >= 2}
+
+
+def test_small_helpers(spark):
+    from orderlake.functions import line_revenue, revenue_sum, units_sum
+    from orderlake.plans.merge import select_user_columns
+    df = lines(spark, [(2, 1, 5, 2, 1.5, "1/1/2023"), (1, 1, 5, None, 2.0, "1/2/2023"),
+                       (3, 2, 6, 1, float("nan"), None)])
+    got = df.groupBy("customer_id").agg(revenue_sum(line_revenue()).alias("r"),
+                                        units_sum().alias("u"))
+    assert sorted(map(tuple, got.collect())) == [(1, 3.0, 2), (2, 0.0, 1)]
+    assert [r.order_id for r in reports.preview(df, ["order_id"], n=2).collect()] == [1, 2]
+    ordered = reports.sorted_report(df.select("order_id"), "order_id")
+    assert [r.order_id for r in ordered.collect()] == [1, 2, 3]
+    users = profiles(spark, [(1, "a", "1.0")])
+    assert select_user_columns(users).columns == ["id", "name", "username", "email", "address"]
