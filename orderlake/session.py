@@ -43,4 +43,6 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    """The configured shuffle partition count (200 when it is not a number)."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
