@@ -126,11 +126,18 @@ class TableStore:
         version = _new_version()
         base = f"{self.root}/{name}/{version}"
         df.write.mode("errorifexists").partitionBy(*by).parquet(base)
-        written = self.spark.read.parquet(base).select(*by).distinct().collect()  # one row per partition
-        rows = []
-        for r in written:
-            spec = "/".join(f"{c}={_part_value(r[c])}" for c in by)
-            rows.append((version, spec, f"{base}/{spec}", base, None))
+        # the partition folders written, from the file listing (no job runs)
+        specs = set()
+        try:
+            files = self.spark.read.parquet(base).inputFiles()
+        except Exception as exc:  # an empty frame writes no partition folder
+            if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            files = []
+        for f in files:
+            rel = f.split(base.rstrip("/").split("://")[-1], 1)[-1].strip("/")
+            specs.add("/".join(rel.split("/")[:len(by)]))
+        rows = [(version, spec, f"{base}/{spec}", base, None) for spec in sorted(specs)]
         if rows:
             self._commit(name, rows)
         return version
@@ -204,10 +211,6 @@ class TableStore:
                 .select(F.explode("files").alias("source_file")).distinct())
 
 
-def _part_value(v) -> str:
-    return "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
-
-
 def _now():
     import datetime
     return datetime.datetime.now(datetime.UTC).replace(tzinfo=None)

@@ -91,3 +91,11 @@ def test_history_merge_matches_history_of_everything(spark, fresh_root, small_di
     storage.merge_profile_history(profiles.filter(F.col("fetched_at") <= cut), store)
     merged = storage.merge_profile_history(profiles.filter(F.col("fetched_at") > cut), store)
     assert _multiset(merged.select(*profile_history(profiles).columns)) == _multiset(profile_history(profiles))
+
+
+def test_partition_write_of_no_rows_commits_nothing(spark, fresh_root, small_dir):
+    store = TableStore(spark, fresh_root)
+    merged = load_and_merge(tables.order_lines(spark, small_dir), tables.user_profiles(spark, small_dir))
+    empty = storage.detail_rows(merged).limit(0).withColumn("order_year", F.year("order_date"))
+    store.replace_partitions("t", empty, ["order_year", "month"])
+    assert not store.exists("t")
