@@ -13,27 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from orderlake.operators.joins import find_hot_keys, skew_aware_left_join
+from orderlake.session import checkpointed
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(id)``, ``edges(src, dst)`` -> ``(id, component)``; the
     component is the smallest vertex id in it."""
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .filter(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    und = checkpointed(
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .filter(F.col("src") != F.col("dst")).distinct())
+    labels = checkpointed(vertices.select("id", F.col("id").alias("label")).distinct())
     hubs = find_hot_keys(und, "dst")  # the edges never change, nor do their hot vertices
     while True:
         from_neighbours = skew_aware_left_join(und, labels, "dst", "id", hot=hubs).select(
             F.col("src").alias("id"), "label")
-        candidate = (labels.unionByName(from_neighbours)
-                     .groupBy("id").agg(F.min("label").alias("label"))).checkpoint()
+        candidate = checkpointed(labels.unionByName(from_neighbours)
+                                 .groupBy("id").agg(F.min("label").alias("label")))
         # pointer jumping: adopt the label of the vertex the label names
         jumped = skew_aware_left_join(
             candidate, candidate.select(F.col("id").alias("lid"), F.col("label").alias("l2")),
             "label", "lid")
         updated = jumped.select("id", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        updated = updated.checkpoint()
+        updated = checkpointed(updated)
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = updated

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from orderlake.session import shuffle_partitions
+from orderlake.session import checkpointed, shuffle_partitions
 
 # Largest other side broadcast for the hot keys: rows, and bytes of its
 # values (counted before broadcasting; strings by their UTF-8 length).
@@ -114,7 +114,7 @@ def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str,
     stored rows.
     """
     if materialize_left:
-        left = left.checkpoint()
+        left = checkpointed(left)
     right = right.withColumnRenamed(right_key, _RIGHT_KEY)
     right_cols = [c for c in right.columns if c != _RIGHT_KEY]
 

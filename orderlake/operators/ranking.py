@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from orderlake.operators.joins import skew_aware_left_join
-from orderlake.session import shuffle_partitions
+from orderlake.session import checkpointed, shuffle_partitions
 
 _PID = "__pid"
 
@@ -31,7 +31,7 @@ def value_ranks(df: DataFrame, value: str, ascending: bool = False,
     order = F.col(value).asc() if ascending else F.col(value).desc()
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n"))
     ranged = counts.repartitionByRange(parts, order).withColumn(_PID, F.spark_partition_id())
-    ranged = ranged.checkpoint()  # fixes the partition of every value
+    ranged = checkpointed(ranged)  # fixes the partition of every value
     w = Window.partitionBy(_PID).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("local_better", F.coalesce(F.sum("n").over(w), F.lit(0)))
     totals = sorted(ranged.groupBy(_PID).agg(F.sum("n").alias("n")).collect())  # <= parts rows

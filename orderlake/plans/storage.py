@@ -21,6 +21,7 @@ from orderlake.plans.merge import load_and_merge
 from orderlake.plans.profiles import flat_versions, history_of_versions, latest_profile_rows
 from orderlake.plans.landing import upsert_profiles_from_payloads
 from orderlake.sources import profile_payloads as payload_source
+from orderlake.session import checkpointed
 from orderlake.sources import tables
 from orderlake.sources.files import read_profiles_json, read_sales_csv
 from orderlake.sources.store import TableStore
@@ -68,7 +69,7 @@ def store_reports(store: TableStore, base: DataFrame, name: str = REPORTS_TABLE)
     The report base is checkpointed first: the six reports then read it
     instead of each recomputing it from the lines.
     """
-    store.replace_partitions(name, report_rows(base.checkpoint()), ["report"])
+    store.replace_partitions(name, report_rows(checkpointed(base)), ["report"])
     return store.read(name).select("report", "key", "value")
 
 
@@ -176,8 +177,8 @@ def incremental_file_ingest(order_lines: DataFrame, profiles: DataFrame, store:
     """
     # one row per landed file with its first landing time; far smaller than
     # the lines, so it is computed once per call and kept
-    files = (order_lines.groupBy("source_file").agg(F.min("ingested_at").alias("first_at"))
-             .checkpoint())
+    files = checkpointed(
+        order_lines.groupBy("source_file").agg(F.min("ingested_at").alias("first_at")))
     done = 0
     while max_batches is None or done < max_batches:
         pending = files

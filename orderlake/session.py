@@ -42,6 +42,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder.
+
+    A session whose configuration names ``spark.checkpoint.dir`` but whose
+    SparkContext was given none (the setting arrived after start-up) gets
+    that folder registered first.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured shuffle partition count (200 when it is not a number)."""
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
