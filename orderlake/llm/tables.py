@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from orderlake.session import shared_root
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,10 +25,9 @@ def per_text(docs: DataFrame, function: Callable[[], Callable[[bytes | None], tu
     (UTF-8 bytes, or None) to the values of ``schema``'s columns.  The
     result holds ``key`` and those columns.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
-    out = spark.createDataFrame([], f"key {docs.schema[key].dataType.simpleString()}, {schema}").schema
-    arrow = _arrow_schema(out)
+    out = T.StructType.fromDDL(f"key {docs.schema[key].dataType.simpleString()}, {schema}")
+    arrow = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = function()
@@ -39,6 +42,13 @@ def per_text(docs: DataFrame, function: Callable[[], Callable[[bytes | None], tu
     return rows.mapInArrow(run, out).withColumnRenamed("key", key)
 
 
-def _arrow_schema(schema) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    return to_arrow_schema(schema)
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write wide rows to a Parquet table under the shared folder and read them back.
+
+    Cuts the lineage like ``checkpoint()``, but compressed and by column; each
+    call writes a folder of its own.
+    """
+    path = f"{shared_root(df.sparkSession)}/corpus-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
