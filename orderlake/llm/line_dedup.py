@@ -52,7 +52,6 @@ def shortest_passages(places: list[int], words: list[int], min_words: int) -> se
             first, total = last, 0
         total += words[last]
         while total - words[first] >= min_words:
-            # the shortest run from ``first`` ended at or before ``last``
             total -= words[first]
             first += 1
         if total >= min_words:
@@ -139,14 +138,14 @@ def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     them; lines without words stay and do not interrupt a passage.  Null and
     empty texts stay as they are.  Rows that repeat an id are one document.
     """
-    deleted = repeated_lines(docs, min_words).withColumnRenamed("doc_id", "__id")
+    deleted = repeated_lines(docs, min_words).select(F.col("doc_id").alias("__id"), F.col("deleted").alias("__lines"))
     lines = F.split("text", "\n")
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("deleted")),
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__lines")),
                        lambda i: F.get(lines, i))
-    text = F.when(F.col("deleted").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     joined = docs.join(deleted, F.col("doc_id") == F.col("__id"), "left")
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-                         F.when(F.col("deleted").isNull(), 0).otherwise(F.size("deleted")).alias("deleted_lines"))
+                         F.when(F.col("__lines").isNull(), 0).otherwise(F.size("__lines")).alias("deleted_lines"))
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

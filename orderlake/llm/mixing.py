@@ -84,23 +84,25 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_docs: i
                   .withColumn("__row", F.monotonically_increasing_id())
                   .withColumn("__part", F.spark_partition_id()))
     # rows of a source lie side by side: its first row in each part, and how many come in earlier parts
-    runs = rows.groupBy("source", "__part").agg(F.min("__row").alias("first"), F.count(F.lit(1)).alias("n"))
-    earlier = F.expr("coalesce(sum(n) over (partition by source order by __part "
+    runs = rows.groupBy("source", "__part").agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = F.expr("coalesce(sum(__n) over (partition by source order by __part "
                      "rows between unbounded preceding and 1 preceding), 0)")
     runs = runs.select(F.col("source").alias("__source"), F.col("__part").alias("__run"),
-                       (earlier - F.col("first")).alias("shift"))
-    number = F.col("__row") + F.col("shift")
-    slots = schedule(weights).withColumnRenamed("source", "__name")
-    shares = slots.select(F.col("__name").alias("__of"), "shares", "period").distinct()
+                       (earlier - F.col("__first")).alias("__shift"))
+    number = F.col("__row") + F.col("__shift")
+    slots = schedule(weights)
+    slots = slots.select(*[F.col(c).alias(f"__slot_{c}") for c in slots.columns])
+    shares = slots.select(F.col("__slot_source").alias("__of"), F.col("__slot_shares").alias("__shares"),
+                          F.col("__slot_period").alias("__period")).distinct()
     numbered = (rows.join(F.broadcast(runs), rows["source"].eqNullSafe(runs["__source"])
                           & (rows["__part"] == runs["__run"]))  # a few rows per partition
                 .withColumn("__number", number)
                 .join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("__of")), "left")
                 .withColumn("__block", F.floor(F.col("__number") / block_docs)))
-    placed = numbered.join(F.broadcast(slots.select("__name", "block", "slot")),
-                           F.col("source").eqNullSafe(F.col("__name"))
-                           & (F.pmod("__block", "shares") == F.col("block")), "left")
-    slot = F.floor(F.col("__block") / F.col("shares")) * F.col("period") + F.col("slot")
+    placed = numbered.join(F.broadcast(slots.select("__slot_source", "__slot_block", "__slot_slot")),
+                           F.col("source").eqNullSafe(F.col("__slot_source"))
+                           & (F.pmod("__block", "__shares") == F.col("__slot_block")), "left")
+    slot = F.floor(F.col("__block") / F.col("__shares")) * F.col("__period") + F.col("__slot_slot")
     position = slot * block_docs + F.pmod("__number", F.lit(block_docs))
     return placed.select(*docs.columns, F.coalesce(position, F.lit(2**62) + F.col("__row")).alias("mix_position"))
 

@@ -146,6 +146,18 @@ def _features():
     return of
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Fewer edges with the same components: elsewhere a text's smallest neighbour stands for it.
+
+    Members of a large group share many keys, but few smallest neighbours.
+    """
+    nearest = checkpointed(edges.groupBy("src").agg(F.min("dst").alias("near")))
+    of_hub = nearest.select(F.col("src").alias("dst"), F.col("near").alias("far"))
+    moved = edges.join(nearest, "src").join(of_hub, "dst", "left").select(
+        F.col("near").alias("src"), F.coalesce("far", "dst").alias("dst"))
+    return nearest.select("src", F.col("near").alias("dst")).union(moved.filter("src != dst")).distinct()
+
+
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``doc_id, class_id, n_links`` for every document.
 
@@ -163,6 +175,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     shared = bands.groupBy("band").agg(F.min("item").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     edges = checkpointed(bands.join(shared, "band").filter("item != hub")
                          .select(F.col("item").alias("src"), F.col("hub").alias("dst")).distinct())
+    edges = checkpointed(_contracted(edges))
     ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     clusters = connected_components(ends, edges)
     members = clusters.select(F.col("id").alias("item"), F.col("component").alias("cell")).join(

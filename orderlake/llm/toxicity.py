@@ -128,7 +128,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     for toxic, count in have.items():
         keep = keep | ((F.col("toxic") == toxic) & (chance < sample_rows / count))
     sample = labels.filter(keep).dropDuplicates(["doc_id"])
-    texts = docs.join(F.broadcast(sample), "doc_id").select(F.struct("doc_id", "toxic").alias("doc"), "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.struct("doc_id", "toxic").alias("doc"), "text")
     found = per_text(texts, lambda: lambda text: ([f for w in set(split_words(text)) for f in word_features(w)],),
                      "feature array<long>", key="doc")
     counts = checkpointed(found.select("doc.*", F.explode("feature").alias("feature"))

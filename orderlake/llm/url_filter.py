@@ -74,14 +74,17 @@ def path_templates(urls: DataFrame) -> DataFrame:
 
 
 def template_purity(labelled: DataFrame) -> DataFrame:
-    """``host, template, purity`` from ``labelled(host, template, blocked)``; blocked is 1, 0 or null."""
+    """``host, template, purity`` from ``labelled(host, template, blocked)``; blocked is 1, 0 or null.
+
+    Templates of a host without any labelled URL have no purity.
+    """
     leaf = labelled.groupBy("host", "template").agg(
         F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     everywhere = leaf.agg((F.sum("bad") / F.greatest(F.sum("n"), F.lit(1))).alias("all_share"))
     hosts = (leaf.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
              .crossJoin(F.broadcast(everywhere))  # one row
-             .select("host", ((F.col("host_bad") + PRIOR * F.col("all_share")) / (F.col("host_n") + PRIOR))
-                     .alias("host_share")))
+             .select("host", F.when(F.col("host_n") > 0, (F.col("host_bad") + PRIOR * F.col("all_share"))
+                                    / (F.col("host_n") + PRIOR)).alias("host_share")))
     # siblings share all but their last segment
     leaf = leaf.withColumn("parent", F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0))))
     parents = leaf.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
