@@ -33,8 +33,6 @@ HOT_BROADCAST_ROWS = 2_000_000
 HOT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Target number of large-side rows per salted task.
 SALT_TARGET_ROWS = 5_000_000
-# Smallest share of rows that can make a key hot (bounds the key list).
-MIN_HOT_SHARE = 1e-4
 
 _RIGHT_KEY = "__right_key"
 _SALT = "__salt"
@@ -59,13 +57,12 @@ class HotKeys:
 
 def default_hot_share(spark) -> float:
     """A key is hot when it holds more than half a task's fair share of rows."""
-    return max(MIN_HOT_SHARE, 0.5 / max(1, shuffle_partitions(spark)))
+    return 0.5 / max(1, shuffle_partitions(spark))
 
 
 def find_hot_keys(df: DataFrame, key: str, share: float | None = None) -> HotKeys:
     """Keys holding at least ``share`` of the rows of ``df`` (null included)."""
     share = share if share is not None else default_hot_share(df.sparkSession)
-    share = max(share, MIN_HOT_SHARE)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     total = df.count()
     if total == 0:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import math
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from orderlake.functions import strip_space
 from orderlake.operators.graph import connected_components
 from orderlake.operators.joins import skew_aware_left_join
 from orderlake.plans.lines import dated, prepared
@@ -11,6 +15,7 @@ from orderlake.sources import tables
 
 DISTINCT_RSD = 0.01          # relative standard deviation of the HyperLogLog++ estimate
 HEAVY_SHARE = 0.01           # customers placing at least this share of lines
+TRACKED_CUSTOMERS = 16_384    # items a frequent-items sketch keeps
 QUANTILE_ACCURACY = 1000     # rank error of percentile_approx is 1 / accuracy
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
@@ -30,15 +35,15 @@ def approx_distinct_customers_per_month(order_lines: DataFrame, rsd: float = DIS
 def approx_heavy_customers(order_lines: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Customers with at least ``share`` of the lines that have a customer.
 
-    Counts per customer are combined map-side before the shuffle, so the
-    skew that makes a customer heavy does not concentrate work; the counts
-    are exact, which satisfies any error bound.
+    One pass with a frequent-items sketch of fixed size per task.  The cut is
+    a little below ``share``, so an estimate that falls short loses nobody.
     """
-    lines = order_lines.filter(F.col("customer_id").isNotNull())
-    counts = lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    total = lines.count()
-    return counts.filter(F.col("n") >= F.lit(share * total)).select(
-        "customer_id", F.col("n").cast("double").alias("lines_estimate"))
+    heavy = order_lines.filter(F.col("customer_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(customer_id, {math.ceil(1.1 / share)}, {TRACKED_CUSTOMERS})").alias("top"),
+        F.count(F.lit(1)).alias("total"))
+    return heavy.select("total", F.explode("top").alias("c")).filter(
+        F.col("c.count") >= 0.95 * share * F.col("total")).select(
+        F.col("c.item").alias("customer_id"), F.col("c.count").cast("double").alias("lines_estimate"))
 
 
 def approx_price_quantiles(order_lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -52,16 +57,19 @@ def approx_price_quantiles(order_lines: DataFrame, accuracy: int = QUANTILE_ACCU
 
 
 def sample_by_month(order_lines: DataFrame, fraction: float | dict = SAMPLE_FRACTION,
-                    seed: int = SAMPLE_SEED) -> DataFrame:
+                    seed: int = SAMPLE_SEED, row_key: Sequence[Column] | None = None) -> DataFrame:
     """Bernoulli sample of lines within each calendar month of the order day.
 
     ``fraction`` is one rate for every stratum, or a mapping from
     ``(year, month)`` (``None`` for lines without a valid day) to a rate.
-    Every line, repeats included, is kept independently; the same seed and
-    input files give the same sample.
+    A line is kept by a hash of the seed and ``row_key``, by default all its
+    columns, so the same seed and input give the same sample however the input
+    is split.  With a key that is unique per row, repeated lines are kept
+    independently.
     """
     cols = order_lines.columns
-    p = prepared(order_lines).withColumn("month", F.month("order_day"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *(row_key or cols)), F.lit(10**9)) / 10**9
+    p = prepared(order_lines.withColumn("__draw", draw)).withColumn("month", F.month("order_day"))
     if isinstance(fraction, dict):
         default = fraction.get(None, 0.0)
         rate = F.lit(default)
@@ -71,7 +79,7 @@ def sample_by_month(order_lines: DataFrame, fraction: float | dict = SAMPLE_FRAC
                               F.lit(value)).otherwise(rate)
     else:
         rate = F.lit(float(fraction))
-    return p.filter(F.rand(seed) < rate).select(*cols)
+    return p.filter(F.col("__draw") < rate).select(*cols)
 
 
 def profile_identity_groups(profiles: DataFrame) -> DataFrame:
@@ -82,10 +90,10 @@ def profile_identity_groups(profiles: DataFrame) -> DataFrame:
     components of those links are the groups.
     """
     p = profiles.filter(F.col("id").isNotNull())
-    keys = (p.select("id", F.concat(F.lit("e:"), F.lower(F.trim("email"))).alias("k"),
-                     F.lower(F.trim("email")).alias("v"))
-            .unionByName(p.select("id", F.concat(F.lit("u:"), F.lower(F.trim("username"))).alias("k"),
-                                  F.lower(F.trim("username")).alias("v")))
+    keys = (p.select("id", F.concat(F.lit("e:"), F.lower(strip_space("email"))).alias("k"),
+                     F.lower(strip_space("email")).alias("v"))
+            .unionByName(p.select("id", F.concat(F.lit("u:"), F.lower(strip_space("username"))).alias("k"),
+                                  F.lower(strip_space("username")).alias("v")))
             .filter(F.col("v").isNotNull() & (F.col("v") != "")).select("id", "k").distinct())
     hubs = keys.groupBy("k").agg(F.min("id").alias("hub"))
     edges = skew_aware_left_join(keys, hubs, "k", "k").select(
@@ -108,7 +116,12 @@ def _job(fn):
 approx_distinct_customers_per_month_job = _job(approx_distinct_customers_per_month)
 approx_heavy_customers_job = _job(approx_heavy_customers)
 approx_price_quantiles_job = _job(approx_price_quantiles)
-sample_by_month_job = _job(sample_by_month)
+
+
+def sample_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sample of the landed order lines; each is drawn by its file and place there."""
+    return sample_by_month(tables.order_lines(spark, tables_dir),
+                           row_key=[F.col("_metadata.file_name"), F.col("_metadata.row_index")])
 
 
 def profile_identity_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

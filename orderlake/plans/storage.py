@@ -64,26 +64,28 @@ def report_rows(base: DataFrame) -> DataFrame:
 
 
 def store_reports(store: TableStore, base: DataFrame, name: str = REPORTS_TABLE) -> DataFrame:
-    """Write the six reports, one folder per report, and read them back.
+    """Replace the stored reports, one folder per report, and read them back.
 
     The report base is checkpointed first: the six reports then read it
     instead of each recomputing it from the lines.
     """
-    store.replace_partitions(name, report_rows(checkpointed(base)), ["report"])
+    store.replace(name, report_rows(checkpointed(base)), ["report"])
     return store.read(name).select("report", "key", "value")
 
 
 def analyze_and_store(merged: DataFrame, store: TableStore) -> DataFrame:
     """Enrich merged rows, replace the detail table, write reports and quarantine.
 
-    Returns the stored detail table, read back from storage so later work
-    starts from the written files instead of recomputing the join.
+    Returns the stored detail table, read back from storage.  All tables are
+    written before any is published, the detail table last: a run that fails
+    on the way leaves the stored tables as they were.
     """
-    store.replace(DETAIL_TABLE, detail_rows(merged))
-    detail = store.read(DETAIL_TABLE)
-    store_reports(store, reports.detail_base(detail))
-    store.replace(QUARANTINE_TABLE, invalid_date_rows(merged))
-    return detail
+    written = store.write(DETAIL_TABLE, detail_rows(merged))
+    detail = store.spark.read.parquet(written[2])  # the reports start from the written rows
+    rows = report_rows(checkpointed(reports.detail_base(detail)))
+    store.publish(store.write(REPORTS_TABLE, rows, ["report"]),
+                  store.write(QUARANTINE_TABLE, invalid_date_rows(merged)), written)
+    return store.read(DETAIL_TABLE)
 
 
 def analyze_and_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,21 +145,26 @@ PARTITIONED_COLUMNS = [*schemas.DETAIL_COLUMNS[:14], "order_year", "month", "qua
 
 
 def partitioned_store(merged: DataFrame, store: TableStore,
-                      name: str = PARTITIONED_TABLE) -> DataFrame:
+                      name: str = PARTITIONED_TABLE, whole: bool = False) -> DataFrame:
     """Store detail rows partitioned by order year and month; read the table back.
 
-    Only the months present in ``merged`` are replaced; rows without a date
-    go to their own null partition.
+    Only the months present in ``merged`` are replaced, or with ``whole`` the
+    table, so that months that went from the input go too.  Rows without a
+    date are a partition of their own.
     """
-    detail = detail_rows(merged).withColumn("order_year", F.year("order_date"))
-    store.replace_partitions(name, detail.select(*PARTITIONED_COLUMNS), ["order_year", "month"])
+    detail = detail_rows(merged).withColumn("order_year", F.year("order_date")).select(*PARTITIONED_COLUMNS)
+    by = ["order_year", "month"]
+    if whole:
+        store.replace(name, detail, by)
+    else:
+        store.replace_partitions(name, detail, by)
     return store.read(name).select(*PARTITIONED_COLUMNS)
 
 
 def partitioned_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = load_and_merge(tables.order_lines(spark, tables_dir),
                             tables.user_profiles(spark, tables_dir))
-    return partitioned_store(merged, TableStore.for_source(spark, tables_dir))
+    return partitioned_store(merged, TableStore.for_source(spark, tables_dir), whole=True)
 
 
 def _batch_id(files: list[str]) -> str:

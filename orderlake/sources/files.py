@@ -11,6 +11,8 @@ objects, with a declared nested schema (nothing is inferred).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake.sources.profile_payloads import RECORD
@@ -27,8 +29,19 @@ def read_sales_csv(spark: SparkSession, path: str, strict: bool = True) -> DataF
     With ``strict`` a value that does not convert fails the job (ANSI cast);
     otherwise it becomes null.
     """
-    raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("mode", "FAILFAST").csv(path))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        "value", F.monotonically_increasing_id().alias("row"))
+    headers = lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "row").alias("header")).collect()
+    if not headers:
+        raise ValueError(f"no sales lines under {path}")
+    files: dict[str, list[str]] = {}
+    for row in sorted(headers):
+        files.setdefault(row["header"], []).append(row["file"])
+    reader = spark.read.option("header", "true").option("inferSchema", "false").option("mode", "FAILFAST")
+    # the reader takes the first file's header for all it is given, so each layout is read by itself
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                 [reader.csv(paths) for paths in files.values()])
     cols = []
     for c in raw.columns:
         target = SALES_TYPES.get(c)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from orderlake import schemas
+from orderlake.functions import strip_space
 
 RECORD = T.StructType([
     T.StructField("id", T.LongType()),
@@ -45,10 +46,13 @@ def _quoted_coordinates(body: Column) -> Column:
 
 def decoded(payloads: DataFrame) -> DataFrame:
     """Payloads with ``records`` (array, or null when the body does not decode)."""
-    text = F.trim(F.col("body"))
-    parsed = F.from_json(_quoted_coordinates(F.col("body")), BODY)
-    whole_array = text.startswith("[") & text.endswith("]")
-    ok = (F.col("status") == 200) & whole_array
+    # As the only value of an object, the body must be one whole JSON array: the
+    # parser would stop after the first value of a bare text and ignore the rest.
+    wrapped = F.concat(F.lit('{"body":'), _quoted_coordinates(F.col("body")), F.lit("}"))
+    parsed = F.from_json(wrapped, T.StructType([T.StructField("body", BODY)]),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})["body"]
+    ok = ((F.col("status") == 200) & strip_space("body").startswith("[")
+          & (F.size(F.json_object_keys(wrapped)) == 1))
     return payloads.withColumn("records", F.when(ok, parsed))
 
 
@@ -66,8 +70,8 @@ def payload_errors(payloads: DataFrame) -> DataFrame:
     """Payloads that yield no records: failed requests and undecodable bodies."""
     d = decoded(payloads).filter(F.col("records").isNull())
     reason = (F.when(F.col("status") != 200, F.concat(F.lit("http status "), F.col("status").cast("string")))
-              .when(F.trim(F.col("body")) == "", F.lit("empty body"))
-              .when(~F.trim(F.col("body")).startswith("["), F.lit("body is not a JSON array"))
+              .when(strip_space("body") == "", F.lit("empty body"))
+              .when(~strip_space("body").startswith("["), F.lit("body is not a JSON array"))
               .otherwise(F.lit("body is not complete JSON")))
     return d.select("payload_id", "status", "fetched_at", reason.alias("reason"))
 

@@ -113,30 +113,36 @@ class TableStore:
         return bool(self.current_commits(name))
 
     # -- writes ---------------------------------------------------------
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Replace the table's rows and schema atomically."""
+    def write(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> tuple[str, str, str]:
+        """Write a new version of a whole table; nobody sees it until it is published."""
         version = _new_version()
         path = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").parquet(path)
-        self._commit(name, [(version, WHOLE, path, path, None)])
-        return version
+        if by:
+            df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+        return name, version, path
+
+    def publish(self, *written: tuple[str, str, str]) -> None:
+        """Make written versions the current ones, in the given order."""
+        for name, version, path in written:
+            self._commit(name, [(version, WHOLE, path, path, None)])
+
+    def replace(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> str:
+        """Replace the table's rows and schema atomically."""
+        written = self.write(name, df, by)
+        self.publish(written)
+        return written[1]
 
     def replace_partitions(self, name: str, df: DataFrame, by: Sequence[str]) -> str:
         """Write ``df`` partitioned by ``by``, replacing only the partitions it holds."""
         version = _new_version()
         base = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").partitionBy(*by).parquet(base)
-        # the partition folders written, from the file listing (no job runs)
-        specs = set()
-        try:
-            files = self.spark.read.parquet(base).inputFiles()
-        except Exception as exc:  # an empty frame writes no partition folder
-            if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            files = []
-        for f in files:
-            rel = f.split(base.rstrip("/").split("://")[-1], 1)[-1].strip("/")
-            specs.add("/".join(rel.split("/")[:len(by)]))
+        # rows of a partition meet in few tasks, so it gets few files
+        df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(base)
+        folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{version}/(.*)/[^/]+$", 1)
+        specs = [r[0] for r in self.spark.read.schema(df.schema).parquet(base)
+                 .select(folder).distinct().collect()]  # one per partition written
         rows = [(version, spec, f"{base}/{spec}", base, None) for spec in sorted(specs)]
         if rows:
             self._commit(name, rows)
@@ -181,16 +187,18 @@ class TableStore:
         self.replace_partitions(name, updates, [BUCKET])
 
     # -- reads ----------------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        live = self.current_commits(name)
+    def read(self, name: str, schema: T.StructType | None = None, without_batch: str | None = None) -> DataFrame:
+        """The table's current rows, without those of one appended batch if asked."""
+        live = [c for c in self.current_commits(name) if c["slot"] != f"batch:{without_batch}"]
         if not live:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         by_base: dict[str, list[str]] = {}
-        for c in live:
-            by_base.setdefault(c["base"], []).append(c["path"])
+        for c in live:  # all appended batches are one scan, however many there are
+            base = "" if c["slot"].startswith("batch:") else c["base"]
+            by_base.setdefault(base, []).append(c["path"])
         frames = []
         for base, paths in by_base.items():
-            reader = self.spark.read.option("basePath", base)
+            reader = self.spark.read.option("basePath", base) if base else self.spark.read
             if schema is not None:
                 reader = reader.schema(schema)
             frames.append(reader.parquet(*paths))

@@ -14,15 +14,15 @@ from orderlake.sources.files import read_profiles_json, read_sales_csv
 # made-up profiles and sales for the test: three profiles, four sales, one
 # of them for a customer without a profile
 PROFILES = [
-    {"id": 1, "name": "Ann", "username": "ann", "email": "ann@example.org",
-     "address": {"geo": {"lat": "40.7128", "lng": "-74.0060"}}},
-    {"id": 2, "name": "Bo", "username": "bo", "email": "bo@example.org",
-     "address": {"geo": {"lat": "34.0522", "lng": "-118.2437"}}},
-    {"id": 3, "name": "Cy", "username": "cy", "email": "cy@example.org"},
+    {"id": 21, "name": "Ola", "username": "ola9", "email": "ola@example.org",
+     "address": {"geo": {"lat": "12.5000", "lng": "-7.2500"}}},
+    {"id": 22, "name": "Per", "username": "per", "email": "per@example.org",
+     "address": {"geo": {"lat": "-3.0100", "lng": "88.4000"}}},
+    {"id": 23, "name": "Ute", "username": "ute", "email": "ute@example.org"},
 ]
 SALES = ("product_id,customer_id,quantity,price,order_date,order_id,note\n"
-         "101,1,5,20.0,1/5/2023,1,a\n102,2,3,15.0,2023-02-01,2,b\n"
-         "103,3,7,10.0,3/8/2023,3,c\n104,4,2,30.0,,4,d\n")
+         "900,21,4,2.5,4/9/2024,71,p\n901,22,1,99.0,2024-08-30,72,q\n"
+         "902,23,6,0.5,4/1/2024,73,r\n903,29,8,7.25,,74,s\n")
 
 
 @pytest.fixture()
@@ -38,26 +38,26 @@ def test_csv_binds_columns_by_header_and_keeps_unknown_ones(spark, landed):
     sales = read_sales_csv(spark, os.path.join(landed, "sales"))
     assert dict(sales.dtypes)["quantity"] == "bigint"
     assert dict(sales.dtypes)["note"] == "string"
-    row = sales.filter("order_id = 1").first()
-    assert (row.customer_id, row.product_id, row.quantity, row.price) == (1, 101, 5, 20.0)
+    row = sales.filter("order_id = 71").first()
+    assert (row.customer_id, row.product_id, row.quantity, row.price) == (21, 900, 4, 2.5)
 
 
 def test_json_profiles_join_keeps_unmatched_sales(spark, landed):
     sales = read_sales_csv(spark, os.path.join(landed, "sales")).drop("note")
     users = read_profiles_json(spark, os.path.join(landed, "users"))
     flat = flatten_user_geo(users)
-    assert {r.id: r.lat for r in flat.collect()} == {1: "40.7128", 2: "34.0522", 3: None}
+    assert {r.id: r.lat for r in flat.collect()} == {21: "12.5000", 22: "-3.0100", 23: None}
     lines = sales.withColumn("source_file", F.lit("part-1.csv")).withColumn(
         "ingested_at", F.lit(None).cast("timestamp_ntz"))
     merged = load_and_merge(lines, users)
     assert merged.count() == 4
     detail = detail_rows(merged)
     totals = {r.order_id: r.total_sales for r in detail.collect()}
-    assert totals == {1: 100.0, 2: 45.0, 3: 70.0, 4: 60.0}
+    assert totals == {71: 10.0, 72: 99.0, 73: 3.0, 74: 58.0}
     base = reports.detail_base(detail)
-    assert [tuple(r) for r in reports.monthly_sales(base).collect()] == [(1, 100.0), (2, 45.0), (3, 70.0)]
-    assert [tuple(r) for r in reports.quarterly_sales(base).collect()] == [(1, 215.0)]
-    assert [r.customer_id for r in reports.top_customers(base).collect()] == [1, 3, 4, 2]
+    assert [tuple(r) for r in reports.monthly_sales(base).collect()] == [(4, 13.0), (8, 99.0)]
+    assert [tuple(r) for r in reports.quarterly_sales(base).collect()] == [(2, 13.0), (3, 99.0)]
+    assert [r.customer_id for r in reports.top_customers(base).collect()] == [22, 29, 21, 23]
 
 
 def test_whole_flow_from_files(spark, landed, fresh_root):
@@ -68,7 +68,7 @@ def test_whole_flow_from_files(spark, landed, fresh_root):
     assert out.columns == ["product_id", "customer_id", "quantity", "price", "order_date", "order_id",
                            "note", "name", "username", "email", "lat", "lng", "total_sales", "month",
                            "quarter"]
-    assert sorted(r.total_sales for r in out.collect()) == [45.0, 60.0, 70.0, 100.0]
+    assert sorted(r.total_sales for r in out.collect()) == [3.0, 10.0, 58.0, 99.0]
     reports_table = store.read("sales_reports")
     assert {r.report for r in reports_table.select("report").distinct().collect()} == {
         "sales_per_customer", "avg_quantity_per_product", "top_products", "top_customers",
@@ -80,5 +80,12 @@ def test_clashing_sales_columns_get_suffixes(spark, landed):
     users = read_profiles_json(spark, os.path.join(landed, "users"))
     merged = load_and_merge(sales, users)
     assert "name_x" in merged.columns and "name_y" in merged.columns and "name" not in merged.columns
-    row = merged.filter("order_id = 1").first()
-    assert (row.name_x, row.name_y) == ("a", "Ann")
+    row = merged.filter("order_id = 71").first()
+    assert (row.name_x, row.name_y) == ("p", "Ola")
+
+
+def test_files_with_their_own_column_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("customer_id,product_id,quantity\n5,800,1\n")
+    (tmp_path / "b.csv").write_text("quantity,note,product_id,customer_id\n2,x,801,6\n")
+    rows = {(r.customer_id, r.product_id, r.quantity, r.note) for r in read_sales_csv(spark, str(tmp_path)).collect()}
+    assert rows == {(5, 800, 1, None), (6, 801, 2, "x")}
