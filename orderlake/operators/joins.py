@@ -21,6 +21,7 @@ The two results are unioned; no row is dropped or duplicated.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -101,22 +102,28 @@ def _condition(left: DataFrame, left_key: str, right: DataFrame, null_safe: bool
 def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str,
                          right_key: str, null_safe: bool = False,
                          hot: HotKeys | None = None,
-                         materialize_left: bool = False) -> DataFrame:
+                         materialize_left: bool = False,
+                         also: Callable[[DataFrame, DataFrame], Column] | None = None) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` (or ``<=>``).
 
     Output: all left columns, then the right columns other than ``right_key``.
     Finding hot keys reads the left side, and with hot keys it is read by
     two branches; when it is costly to compute (not a plain scan),
     ``materialize_left`` checkpoints it first so every reader gets the
-    stored rows.
+    stored rows.  ``also(left, right)`` is a further condition that a match
+    must meet.
     """
     if materialize_left:
         left = checkpointed(left)
     right = right.withColumnRenamed(right_key, _RIGHT_KEY)
     right_cols = [c for c in right.columns if c != _RIGHT_KEY]
 
+    def condition(lpart: DataFrame, rpart: DataFrame) -> Column:
+        same_key = _condition(lpart, left_key, rpart, null_safe)
+        return same_key if also is None else same_key & also(lpart, rpart)
+
     def plain(lpart: DataFrame, rpart: DataFrame) -> DataFrame:
-        cond = _condition(lpart, left_key, rpart, null_safe)
+        cond = condition(lpart, rpart)
         return lpart.join(rpart, cond, "left").select(
             *[lpart[c] for c in left.columns], *[rpart[c] for c in right_cols])
 
@@ -141,7 +148,7 @@ def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str,
         lsalted = left_hot.withColumn(
             _SALT, F.pmod(F.xxhash64(*[left_hot[c] for c in left.columns]), F.lit(salts)))
         rsalted = right_hot.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        cond = _condition(lsalted, left_key, rsalted, null_safe) & (lsalted[_SALT] == rsalted[_SALT])
+        cond = condition(lsalted, rsalted) & (lsalted[_SALT] == rsalted[_SALT])
         hot_part = lsalted.join(rsalted, cond, "left").select(
             *[lsalted[c] for c in left.columns], *[rsalted[c] for c in right_cols])
     return cold.unionByName(hot_part)

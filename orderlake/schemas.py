@@ -61,6 +61,12 @@ PROFILE_PAYLOADS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+PRODUCTS = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("category", T.StringType()),
+])
+
 # The profile fields the sales join keeps, in output order.
 PROFILE_JOIN_COLUMNS = ["name", "username", "email", "lat", "lng"]
 
@@ -76,6 +82,7 @@ TABLE_SCHEMAS = {
     "user_profiles": USER_PROFILES,
     "csv_lines": CSV_LINES,
     "profile_payloads": PROFILE_PAYLOADS,
+    "products": PRODUCTS,
 }
 
 DETAIL = T.StructType(

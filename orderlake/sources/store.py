@@ -22,7 +22,8 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
@@ -39,7 +40,8 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("base", T.StringType()),
     T.StructField("files", T.ArrayType(T.StringType())),
-    T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("committed_at", T.TimestampNTZType()),  # in UTC
+    T.StructField("covers_until", T.TimestampNTZType()),
 ])
 
 
@@ -71,10 +73,10 @@ class TableStore:
     def _log(self, name: str) -> str:
         return f"{self.root}/_commits/{name}"
 
-    def _commit(self, name: str, rows: Sequence[tuple]) -> None:
+    def _commit(self, name: str, rows: Sequence[tuple], covers_until: datetime | None = None) -> None:
         live = self.current_commits(name)
         now = _now()
-        data = [(v, s, p, b, files, now) for v, s, p, b, files in rows]
+        data = [(v, s, p, b, files, now, covers_until) for v, s, p, b, files in rows]
         (self.spark.createDataFrame(data, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._log(name)))
         for v, slot, path, base, _ in rows:
@@ -123,10 +125,14 @@ class TableStore:
             df.write.mode("errorifexists").parquet(path)
         return name, version, path
 
-    def publish(self, *written: tuple[str, str, str]) -> None:
-        """Make written versions the current ones, in the given order."""
+    def publish(self, *written: tuple[str, str, str], covers_until: Mapping[str, datetime | None] | None = None) -> None:
+        """Make written versions the current ones, in the given order.
+
+        ``covers_until`` records, by table, the newest landing time of the
+        input that a version was made from.
+        """
         for name, version, path in written:
-            self._commit(name, [(version, WHOLE, path, path, None)])
+            self._commit(name, [(version, WHOLE, path, path, None)], (covers_until or {}).get(name))
 
     def replace(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> str:
         """Replace the table's rows and schema atomically."""
@@ -219,6 +225,5 @@ class TableStore:
                 .select(F.explode("files").alias("source_file")).distinct())
 
 
-def _now():
-    import datetime
-    return datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)

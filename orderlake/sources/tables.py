@@ -30,3 +30,7 @@ def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "profile_payloads")
+
+
+def products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "products")

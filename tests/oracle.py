@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["order_lines", "user_profiles", "csv_lines", "profile_payloads"]
+TABLES = ["order_lines", "user_profiles", "csv_lines", "profile_payloads", "products"]
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
