@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from orderlake import sql_snippets as _sql
 from orderlake.plans.lines import dated, exact_total, lines, prepared, total_sales, units
-from orderlake.operators.joins import HotKeys, find_hot_keys
-from orderlake.session import shuffle_partitions
+from orderlake.session import checkpointed
 from orderlake.sources import tables
 
 TOP_N = 5
 MIN_PAIR_ORDERS = 2
-# Basket rows of one hot order handled per salt value.
+# Products of one order per salt value.
 PAIR_SALT_ROWS = 2000
 
 
@@ -56,34 +53,25 @@ def product_pairs(order_lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) ->
     """Pairs of products found together on at least ``min_orders`` order numbers.
 
     Each order's distinct products are joined with themselves on the order
-    number, keeping a < b.  An order number holding a large share of all
-    basket rows (a reused number, say) would put all of its pairs in one
-    task, so such orders are split: one side is spread over salt values by
-    product and the other side is repeated once per salt, which divides the
-    order's pairs evenly over the salts without dropping any.
+    number, keeping a < b.  Products on fewer than ``min_orders`` orders cannot
+    be in such a pair and are left out first.  The pairs of an order grow with
+    the square of its products, so a large order (a reused number, say) is
+    split by its size: one side is spread over salt values by product and the
+    other side is repeated once per salt, which divides the order's pairs
+    evenly over the salts without dropping any.
     """
-    baskets = (order_lines.filter(F.col("product_id").isNotNull())
-               .select("order_id", "product_id").distinct())
-    hot = find_hot_keys(baskets, "order_id")
-    hot = HotKeys(hot.values, False, hot.max_rows)
-    flag = hot.flag(F.col("order_id"))
-
-    def pairs_of(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-        return (a.join(b, keys).filter(F.col("product_a") < F.col("product_b"))
-                .select("order_id", "product_a", "product_b"))
-
-    cold = baskets.filter(~flag)
-    pairs = pairs_of(cold.withColumnRenamed("product_id", "product_a"),
-                     cold.withColumnRenamed("product_id", "product_b"), ["order_id"])
-    if hot:
-        salts = max(2, min(4 * shuffle_partitions(order_lines.sparkSession),
-                           math.ceil(hot.max_rows / PAIR_SALT_ROWS)))
-        warm = baskets.filter(flag)
-        a = warm.select("order_id", F.col("product_id").alias("product_a"),
-                        F.pmod(F.xxhash64("product_id"), F.lit(salts)).alias("salt"))
-        b = warm.select("order_id", F.col("product_id").alias("product_b"),
-                        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-        pairs = pairs.unionByName(pairs_of(a, b, ["order_id", "salt"]))
+    baskets = checkpointed(order_lines.filter(F.col("product_id").isNotNull())
+                           .select("order_id", "product_id").distinct())
+    often = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
+    baskets = baskets.join(often, "product_id", "left_semi")
+    salts = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / PAIR_SALT_ROWS).cast("int").alias("salts"))
+    baskets = checkpointed(baskets.join(salts.filter("salts > 1"), "order_id", "left")
+                           .withColumn("salts", F.coalesce("salts", F.lit(1))))
+    a = baskets.select("order_id", F.col("product_id").alias("product_a"),
+                       F.pmod(F.xxhash64("product_id"), F.col("salts")).cast("int").alias("salt"))
+    b = baskets.select("order_id", F.col("product_id").alias("product_b"),
+                       F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+    pairs = a.join(b, ["order_id", "salt"]).filter(F.col("product_a") < F.col("product_b"))
     counted = (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
                .filter(F.col("orders") >= min_orders))
     all_orders = order_lines.select("order_id").distinct().count()

@@ -81,7 +81,7 @@ def analyze_and_store(merged: DataFrame, store: TableStore) -> DataFrame:
     on the way leaves the stored tables as they were.
     """
     written = store.write(DETAIL_TABLE, detail_rows(merged))
-    detail = store.spark.read.parquet(written[2])  # the reports start from the written rows
+    detail = store.spark.read.parquet(written.path)  # the reports start from the written rows
     rows = report_rows(checkpointed(reports.detail_base(detail)))
     store.publish(store.write(REPORTS_TABLE, rows, ["report"]),
                   store.write(QUARANTINE_TABLE, invalid_date_rows(merged)), written)

@@ -8,7 +8,9 @@ write deletes anything.
 
 A commit names a *slot*:
 
-* ``*``        the whole table (a replace) -- earlier slots are superseded;
+* ``*``        the whole table (a replace) -- earlier slots are superseded; a
+               partitioned table's rows are in slots of their own beside it, so
+               that single partitions can be replaced later;
 * a partition  such as ``order_year=2023/month=6`` (replace one partition);
 * a batch id   (an appended batch; committing the same id again supersedes
                the earlier attempt, which makes appends idempotent).
@@ -24,6 +26,7 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
@@ -45,6 +48,15 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+class Written(NamedTuple):
+    """A written version of a table; ``partitions`` are its folders, if it has any."""
+
+    name: str
+    version: str
+    path: str
+    partitions: list[str]
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -115,43 +127,40 @@ class TableStore:
         return bool(self.current_commits(name))
 
     # -- writes ---------------------------------------------------------
-    def write(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> tuple[str, str, str]:
-        """Write a new version of a whole table; nobody sees it until it is published."""
+    def write(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> Written:
+        """Write a new version of a table; nobody sees it until it is published."""
         version = _new_version()
         path = f"{self.root}/{name}/{version}"
-        if by:
-            df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
-        else:
+        if not by:
             df.write.mode("errorifexists").parquet(path)
-        return name, version, path
+            return Written(name, version, path, [])
+        # rows of a partition meet in few tasks, so it gets few files
+        df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+        folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{version}/(.*)/[^/]+$", 1)
+        found = self.spark.read.schema(df.schema).parquet(path).select(folder).distinct().collect()
+        return Written(name, version, path, sorted(r[0] for r in found))  # one per partition written
 
-    def publish(self, *written: tuple[str, str, str], covers_until: Mapping[str, datetime | None] | None = None) -> None:
+    def publish(self, *written: Written, covers_until: Mapping[str, datetime | None] | None = None) -> None:
         """Make written versions the current ones, in the given order.
 
         ``covers_until`` records, by table, the newest landing time of the
         input that a version was made from.
         """
-        for name, version, path in written:
-            self._commit(name, [(version, WHOLE, path, path, None)], (covers_until or {}).get(name))
+        for name, version, path, partitions in written:
+            rows = [(version, WHOLE, None if partitions else path, path, None), *_slots(version, path, partitions)]
+            self._commit(name, rows, (covers_until or {}).get(name))
 
     def replace(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> str:
         """Replace the table's rows and schema atomically."""
         written = self.write(name, df, by)
         self.publish(written)
-        return written[1]
+        return written.version
 
     def replace_partitions(self, name: str, df: DataFrame, by: Sequence[str]) -> str:
         """Write ``df`` partitioned by ``by``, replacing only the partitions it holds."""
-        version = _new_version()
-        base = f"{self.root}/{name}/{version}"
-        # rows of a partition meet in few tasks, so it gets few files
-        df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(base)
-        folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{version}/(.*)/[^/]+$", 1)
-        specs = [r[0] for r in self.spark.read.schema(df.schema).parquet(base)
-                 .select(folder).distinct().collect()]  # one per partition written
-        rows = [(version, spec, f"{base}/{spec}", base, None) for spec in sorted(specs)]
-        if rows:
-            self._commit(name, rows)
+        _, version, path, partitions = self.write(name, df, by)
+        if partitions:
+            self._commit(name, _slots(version, path, partitions))
         return version
 
     def append_batch(self, name: str, df: DataFrame, batch_id: str,
@@ -199,7 +208,7 @@ class TableStore:
         if not live:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         by_base: dict[str, list[str]] = {}
-        for c in live:  # all appended batches are one scan, however many there are
+        for c in (c for c in live if c["path"]):  # all appended batches are one scan, however many there are
             base = "" if c["slot"].startswith("batch:") else c["base"]
             by_base.setdefault(base, []).append(c["path"])
         frames = []
@@ -225,5 +234,9 @@ class TableStore:
                 .select(F.explode("files").alias("source_file")).distinct())
 
 
+def _slots(version: str, base: str, partitions: Sequence[str]) -> list[tuple]:
+    return [(version, p, f"{base}/{p}", base, None) for p in partitions]
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

@@ -43,10 +43,11 @@ def test_failed_run_leaves_table_and_returns_nothing(spark, fresh_root, small_di
     assert _multiset(again) == before
 
 
-def test_partition_rewrite_replaces_only_that_month(spark, fresh_root, small_dir):
+@pytest.mark.parametrize("whole", [False, True])
+def test_partition_rewrite_replaces_only_that_month(spark, fresh_root, small_dir, whole):
     store = TableStore(spark, fresh_root)
     merged = load_and_merge(tables.order_lines(spark, small_dir), tables.user_profiles(spark, small_dir))
-    full = storage.partitioned_store(merged, store)
+    full = storage.partitioned_store(merged, store, whole=whole)
     all_rows = _multiset(full)
     one_month = merged.filter(F.trim("order_date").isin("6/1/2022", "2022-06-01")).limit(1)
     after = storage.partitioned_store(one_month, store)
