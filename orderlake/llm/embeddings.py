@@ -10,6 +10,10 @@ between i and its own pivot j:
 
 It is copied to those cells, once per pair of cells, and each cell is joined on
 its own.  No link is missed, whatever the pivots are.
+
+Where vectors form no clusters, few borders are out of reach and most cells get
+most vectors.  Every copy costs far more than its comparisons, so cells and the
+blocks that are compared at once are large.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from orderlake.llm.tables import read_table
 from orderlake.session import checkpointed
 
 MIN_COSINE = 0.95
-CELL_VECTORS = 2_000    # vectors per cell to aim at
+CELL_VECTORS = 8_192    # vectors per cell to aim at
+BLOCK_VECTORS = 2_048   # vectors compared with as many others at once
 MAX_PIVOTS = 512        # bounds what every task holds
 SAMPLE = 4_096          # vectors that pivots are chosen from
 
@@ -104,7 +109,7 @@ def _search(classes: DataFrame, min_cosine: float) -> DataFrame:
     cells = classes.select("item", "copies", "vector").mapInPandas(
         assign, "cell long, visitor boolean, item long, copies long, vector array<double>")
     return compare_cells(cells, lambda a, b: np.nonzero(
-        np.stack(a["vector"]) @ np.stack(b["vector"]).T >= min_cosine))
+        np.stack(a["vector"]) @ np.stack(b["vector"]).T >= min_cosine), BLOCK_VECTORS)
 
 
 def near_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
