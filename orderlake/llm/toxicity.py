@@ -142,21 +142,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     z = (share[1] - share[0]) / F.sqrt(both * (1 - both) * (1 / size[0] + 1 / size[1]) + 1e-9)
     chosen = checkpointed(counts.groupBy("feature").agg(z.alias("z")).filter(F.abs("z") >= MIN_Z)
                           .orderBy(F.abs("z").desc(), "feature").limit(max_features))
-    rows = (counts.join(F.broadcast(chosen), "feature")
-            .groupBy("doc_id", "toxic").agg(F.collect_list(F.struct("feature", "n", "z")).alias("has")).collect())
-    features = sorted({h["feature"] for r in rows for h in r["has"]})
-    if not features:
+    # flat columns take a small part of the driver's memory that nested rows would
+    has = (counts.join(F.broadcast(chosen), "feature")
+           .select("doc_id", "toxic", "feature", "n", (F.col("z") > 0).alias("typical")).toArrow().to_pandas())
+    if has.empty:
         return OrdinalModel()
-    column = {f: i for i, f in enumerate(features)}
-    entries = np.array([(i, column[h["feature"]], h["n"]) for i, r in enumerate(rows) for h in r["has"]])
-    toxic = np.array([r["toxic"] for r in rows])
-    typical = np.array([sum(h["n"] for h in r["has"] if h["z"] > 0) for r in rows])
+    row, ids = pd.factorize(has["doc_id"], sort=True)
+    column, features = pd.factorize(has["feature"], sort=True)
+    n = has["n"].to_numpy(dtype=float)
+    toxic = np.zeros(len(ids), dtype=int)
+    toxic[row] = has["toxic"]
+    typical = np.bincount(row, weights=n * has["typical"], minlength=len(ids))
     grades = toxic + ((toxic == 1) & (typical > np.median(typical[toxic == 1]) if toxic.any() else False))
     # texts without any chosen feature: clean ones tell the first threshold, toxic ones are left to it too
     rest = [int(size[t] - (toxic == t).sum()) for t in (0, 1)]
     grades = np.concatenate([grades, np.zeros(rest[0]), np.ones(rest[1])]).astype(int)
-    weights, thresholds = fit_ordinal(entries[:, 0], entries[:, 1], entries[:, 2].astype(float), grades, len(features))
-    return OrdinalModel(dict(zip(features, weights.tolist(), strict=True)), tuple(thresholds.tolist()))
+    weights, thresholds = fit_ordinal(row, column, n, grades, len(features))
+    return OrdinalModel(dict(zip(features.tolist(), weights.tolist(), strict=True)), tuple(thresholds.tolist()))
 
 
 def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
