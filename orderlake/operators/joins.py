@@ -62,14 +62,21 @@ def default_hot_share(spark) -> float:
 
 
 def find_hot_keys(df: DataFrame, key: str, share: float | None = None) -> HotKeys:
-    """Keys holding at least ``share`` of the rows of ``df`` (null included)."""
+    """Keys holding at least ``share`` of the rows of ``df`` (null included).
+
+    The counts are kept while they are used, so ``df`` is read once for them
+    and their total.
+    """
     share = share if share is not None else default_hot_share(df.sparkSession)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = df.count()
-    if total == 0:
-        return HotKeys([], False, 0)
-    floor = max(2, math.ceil(share * total))
-    rows = counts.filter(F.col("rows") >= floor).collect()  # at most 1/share rows
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).persist()
+    try:
+        total = counts.agg(F.sum("rows")).first()[0]
+        if not total:
+            return HotKeys([], False, 0)
+        floor = max(2, math.ceil(share * total))
+        rows = counts.filter(F.col("rows") >= floor).collect()  # at most 1/share rows
+    finally:
+        counts.unpersist()
     values = [r[0] for r in rows if r[0] is not None]
     has_null = any(r[0] is None for r in rows)
     return HotKeys(values, has_null, max((r[1] for r in rows), default=0))
