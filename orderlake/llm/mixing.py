@@ -7,23 +7,31 @@ goes to the released block that is due first.  As long as all sources have
 blocks left, each one is less than one block away from its exact share at
 every slot.
 
-Weights are whole shares of a period of ``PERIOD`` slots, after which releases
-and deadlines repeat.  So only one period is ever scheduled, whatever the
-amount of data, and documents take their slot by their number within the
-source.  Those numbers come from a range partitioning by source and hash, which
-spreads a source that holds most documents over many tasks.
+Releases and deadlines come from the exact weights, as fractions of whole
+numbers, so no rounding adds up however long the sequence is, and a small
+source takes a slot only when one is due.  A block costs a few heap operations
+whatever the number of sources.  Documents take their slot by their number
+within the source.  Those numbers come from a range partitioning by source and
+hash, which spreads a source that holds most documents over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import heapq
+import itertools
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderlake.llm.tables import read_table, stored
 from orderlake.session import shuffle_partitions
 
-PERIOD = 1_000     # slots after which the schedule repeats, about; weights are multiples of 1 / PERIOD
 BLOCK_DOCS = 16    # documents of one source that stay together
 FLATTEN = 0.7      # default target: share of documents to this power, which favours small sources
+BATCH = 50_000     # slots that are handed to Spark at a time
 
 
 def target_weights(docs: DataFrame, flatten: float = FLATTEN) -> DataFrame:
@@ -31,39 +39,63 @@ def target_weights(docs: DataFrame, flatten: float = FLATTEN) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count(F.lit(1)), F.lit(flatten)).alias("weight"))
 
 
-def schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """One period of slots: ``source, block, slot, shares, period``.
+def block_slots(weights: Sequence[float], blocks: Sequence[int | None]) -> Iterator[tuple[int, int, int]]:
+    """``(source, block, slot)`` in the order of slots; sources and blocks are numbered from 0.
 
-    ``shares`` is the number of slots that the source has in each period;
-    every source has one at least.  ``block`` numbers them from 0.
+    A source has ``blocks`` blocks, or no end of them for None.
+    """
+    exact = [Fraction(repr(w)) for w in weights]  # 0.3 is three tenths
+    total = sum(exact)
+    per_block = [(total / w).as_integer_ratio() for w in exact]  # slots from one block of a source to its next
+
+    def window(source: int, block: int) -> tuple[int, int]:
+        slots, parts = per_block[source]
+        return block * slots // parts, -(-(block + 1) * slots // parts)
+
+    released = [(window(i, 0)[1], i, 0) for i, n in enumerate(blocks) if n is None or n > 0]
+    heapq.heapify(released)
+    later: list[tuple[int, int, int, int]] = []
+    slot = 0
+    while released or later:
+        if not released:
+            slot = max(slot, later[0][0])  # the slots until then belong to sources that have run out
+        while later and later[0][0] <= slot:
+            heapq.heappush(released, heapq.heappop(later)[1:])
+        _, source, block = heapq.heappop(released)
+        yield source, block, slot
+        slot += 1
+        block += 1
+        if blocks[source] is None or block < blocks[source]:
+            release, due = window(source, block)
+            heapq.heappush(later, (release, due, source, block))
+
+
+def schedule(weights: DataFrame, period: int | None = None) -> DataFrame:
+    """The slot of every block: ``source, block, slot``.
+
+    ``weights(source, weight, blocks)`` has the number of each source's
+    blocks; without that column no source runs out, and ``period`` says after
+    how many slots to stop.  Sources whose weight is null or not above 0 get
+    no slots.
     """
-    total = weights.agg(F.sum("weight").alias("total"))
-    tasks = (weights.crossJoin(F.broadcast(total))  # one row
-             .select("source", F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * period)).cast("long")
-                     .alias("shares"))
-             .agg(F.sort_array(F.collect_list(F.struct("source", "shares"))).alias("tasks"), F.sum("shares").alias("period")))
-
-    def next_slot(state, slot):
-        open_tasks = F.filter(
-            F.zip_with(state["done"], F.col("tasks"), lambda k, task: F.struct(
-                # deadline and release of the source's next block, in slots
-                F.ceil((k + 1) * F.col("period") / task["shares"]).alias("due"), task["source"].alias("source"),
-                F.floor(k * F.col("period") / task["shares"]).alias("release"))),
-            lambda task: task["release"] <= slot)
-        chosen = F.array_min(open_tasks)["source"]
-        return F.struct(
-            F.zip_with(state["done"], F.col("tasks"),
-                       lambda k, task: k + task["source"].eqNullSafe(chosen).cast("long")).alias("done"),
-            F.concat(state["slots"], F.array(chosen)).alias("slots"))
-
-    start = F.struct(F.transform("tasks", lambda task: F.lit(0).cast("long")).alias("done"),
-                     F.expr("transform(slice(tasks, 1, 0), task -> task.source)").alias("slots"))
-    slots = tasks.select("tasks", "period", F.aggregate(
-        F.sequence(F.lit(0).cast("long"), F.col("period") - 1), start, next_slot, lambda s: s["slots"]).alias("slots"))
-    by_source = slots.select("period", F.posexplode("slots").alias("slot", "source")).groupBy("period", "source").agg(
-        F.sort_array(F.collect_list("slot")).alias("slots"))
-    return by_source.select("source", F.posexplode("slots").alias("block", "slot"),
-                            F.size("slots").alias("shares"), "period")
+    blocks = F.col("blocks").cast("long") if "blocks" in weights.columns else F.lit(None).cast("long")
+    tasks = weights.filter(F.col("weight") > 0).select("source", F.col("weight").cast("double").alias("weight"),
+                                                       blocks.alias("blocks"))
+    out = T.StructType([tasks.schema["source"], T.StructField("block", T.LongType()), T.StructField("slot", T.LongType())])
+    arrow = to_arrow_schema(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = [batch for batch in batches if batch.num_rows]
+        if not given:
+            return
+        table = pa.Table.from_batches(given).sort_by("source").combine_chunks()
+        sources = table["source"].combine_chunks()
+        slots = itertools.islice(block_slots(table["weight"].to_pylist(), table["blocks"].to_pylist()), period)
+        while part := list(itertools.islice(slots, BATCH)):
+            source, block, slot = (pa.array(column, pa.int64()) for column in zip(*part, strict=True))
+            yield pa.RecordBatch.from_arrays([sources.take(source).cast(arrow.field(0).type), block, slot], schema=arrow)
+
+    return tasks.repartition(1).mapInArrow(run, out)  # one row per source
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_docs: int = BLOCK_DOCS,
@@ -74,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_docs: i
     sources' sizes.  Within a source the order is by a hash of the id.  Every
     row keeps its place once, repeated rows too; a null source is a source of
     its own.  Once a source has run out, its slots stay empty and the others
-    go on.  Sources without a weight come last, all columns are kept.
+    go on.  Sources without a weight above 0 come last, all columns are kept.
     """
     weights = target_weights(docs) if weights is None else weights
     parts = shuffle_partitions(docs.sparkSession)
@@ -87,23 +119,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_docs: i
     runs = rows.groupBy("source", "__part").agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
     earlier = F.expr("coalesce(sum(__n) over (partition by source order by __part "
                      "rows between unbounded preceding and 1 preceding), 0)")
-    runs = runs.select(F.col("source").alias("__source"), F.col("__part").alias("__run"),
+    runs = runs.select(F.col("source").alias("__source"), F.col("__part").alias("__run"), "__n",
                        (earlier - F.col("__first")).alias("__shift"))
-    number = F.col("__row") + F.col("__shift")
-    slots = schedule(weights)
+    sizes = runs.groupBy("__source").agg(F.ceil(F.sum("__n") / block_docs).alias("blocks"))
+    # stored, so that it is computed once and joined by its real size
+    slots = stored(schedule(weights.join(sizes, F.col("source").eqNullSafe(F.col("__source")))
+                            .select("source", "weight", "blocks")))
     slots = slots.select(*[F.col(c).alias(f"__slot_{c}") for c in slots.columns])
-    shares = slots.select(F.col("__slot_source").alias("__of"), F.col("__slot_shares").alias("__shares"),
-                          F.col("__slot_period").alias("__period")).distinct()
     numbered = (rows.join(F.broadcast(runs), rows["source"].eqNullSafe(runs["__source"])
                           & (rows["__part"] == runs["__run"]))  # a few rows per partition
-                .withColumn("__number", number)
-                .join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("__of")), "left")
+                .withColumn("__number", F.col("__row") + F.col("__shift"))
                 .withColumn("__block", F.floor(F.col("__number") / block_docs)))
-    placed = numbered.join(F.broadcast(slots.select("__slot_source", "__slot_block", "__slot_slot")),
-                           F.col("source").eqNullSafe(F.col("__slot_source"))
-                           & (F.pmod("__block", "__shares") == F.col("__slot_block")), "left")
-    slot = F.floor(F.col("__block") / F.col("__shares")) * F.col("__period") + F.col("__slot_slot")
-    position = slot * block_docs + F.pmod("__number", F.lit(block_docs))
+    placed = numbered.join(slots, F.col("source").eqNullSafe(F.col("__slot_source"))
+                           & (F.col("__block") == F.col("__slot_block")), "left")
+    position = F.col("__slot_slot") * block_docs + F.pmod("__number", F.lit(block_docs))
     return placed.select(*docs.columns, F.coalesce(position, F.lit(2**62) + F.col("__row")).alias("mix_position"))
 
 

@@ -1,12 +1,13 @@
 """WARC archives, chat texts and source mixtures."""
 
 import hashlib
+import itertools
 import random
 
 from pyspark.sql import functions as F
 
 from orderlake.llm.chat import chat_digest, format_chats, formatted_text
-from orderlake.llm.mixing import BLOCK_DOCS, mix_sources, schedule
+from orderlake.llm.mixing import BLOCK_DOCS, block_slots, mix_sources, schedule
 from orderlake.llm.warc import merge_index, merge_runs, read_archives, write_archives
 
 
@@ -66,6 +67,26 @@ def test_schedule_stays_within_a_block_of_every_share(spark):
             assert abs(got - share * slot) < 1
 
 
+def test_shares_hold_over_a_long_sequence():
+    for weights in ([19.0] + [2.0] * 19, [4_600.0] + [19.08] * 5_000, [0.61, 0.2347, 0.1, 0.0553]):
+        got = [0] * len(weights)
+        for source, block, slot in itertools.islice(block_slots(weights, [None] * len(weights)), 60_000):
+            assert block == got[source]
+            got[source] += 1
+            assert abs(got[source] - weights[source] / sum(weights) * (slot + 1)) < 1
+            assert abs(got[0] - weights[0] / sum(weights) * (slot + 1)) < 1
+
+
+def test_documents_follow_uneven_weights(spark):
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "big").otherwise(
+        F.concat(F.lit("s"), F.col("id") % 700)).alias("source"))
+    weights = docs.select("source").distinct().withColumn("weight", F.when(F.col("source") == "big", 350.0).otherwise(1.0))
+    got = [r["source"] for r in mix_sources(docs, weights).orderBy("mix_position").select("source").collect()]
+    assert len(got) == 24_000
+    first = got[:600 * BLOCK_DOCS]
+    assert abs(first.count("big") / BLOCK_DOCS - 600 * 350 / (350 + len(set(got)) - 1)) < 1
+
+
 def test_every_document_gets_one_place(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 5}", i) for i in range(3_000)] + [(9_000, None, 1), (9_001, None, 1)]
     docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, source string, slot int")
