@@ -29,6 +29,7 @@ from orderlake.session import shared_root, shuffle_partitions
 MIN_REVISIT_BYTES = 1_000   # smaller payloads are always stored
 RECORDS_PER_FILE = 10_000
 RECORD_END = "\r\n\r\n"
+NO_DATE = "0000-01-01T00:00:00Z"   # stands for a null capture time; records need a date, and no timestamp has year 0
 
 CAPTURE = T.StructType([
     T.StructField("url_key", T.StringType()), T.StructField("captured_at", T.StringType()),
@@ -40,25 +41,29 @@ CAPTURE = T.StructType([
 def write_archives(pages: DataFrame, folder: str, captured_at: Column) -> None:
     """Write ``pages(page_id, url, html)`` as WARC files to a new folder.
 
-    Null html is an empty payload, a null url an empty target.  Of equal
-    payloads of at least ``MIN_REVISIT_BYTES`` bytes, the one with the largest
-    page id is the response.
+    Null html is an empty payload, a null url an empty target.  A null page id
+    or capture time is read back as null.  Of equal payloads of at least
+    ``MIN_REVISIT_BYTES`` bytes, the one with the largest page id is the
+    response; if none has a page id, nothing can refer to them and all are
+    stored.
     """
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"),
-                        F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
+                        F.coalesce(F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(NO_DATE)).alias("date"))
     rows = rows.select("*", F.octet_length("html").alias("bytes"), F.sha1(F.col("html").cast("binary")).alias("sha1"))
     repeated = (rows.filter(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("sha1")
                 .agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("copies"))
                 .filter(F.col("copies") > 1).select("sha1", "kept"))
     rows = rows.join(repeated, "sha1", "left")
-    revisit = F.col("kept") != F.col("page_id")  # null where the payload is unique
+    revisit = F.col("kept").isNotNull() & ~F.col("kept").eqNullSafe(F.col("page_id"))
+    # every record needs an id of its own
+    record_id = F.coalesce(F.concat(F.lit("page:"), F.col("page_id").cast("string")), F.concat(F.lit("uuid:"), F.uuid()))
     response_head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                              F.col("bytes").cast("string"), F.lit("\r\n\r\n"))
     block = F.when(revisit, response_head).otherwise(F.concat(response_head, F.col("html")))
     one_line = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"),
+        F.lit("\r\nWARC-Record-ID: <urn:"), record_id,
         F.lit(">\r\nWARC-Date: "), F.col("date"), F.lit("\r\nWARC-Target-URI: "), one_line,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("sha1"),
         F.when(revisit, F.concat(
@@ -79,26 +84,46 @@ def url_key(url: str) -> str:
     return ",".join(reversed(rest[:end].lower().split("."))) + ")" + rest[end:]
 
 
-def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
-    """Header fields up to the empty line; {} at the end of the file."""
-    fields = {}
+def _headers(stream: io.BufferedIOBase) -> dict[str, str] | None:
+    """Header fields up to the empty line; None at the end of the file."""
     first = stream.readline()
-    while (line := stream.readline().rstrip(b"\r\n")) and first:
+    if not first:
+        return None
+    if not first.startswith(b"WARC/"):
+        raise ValueError(f"a WARC record cannot begin with {first[:40]!r}")
+    fields = {}
+    while line := stream.readline().rstrip(b"\r\n"):
         name, _, value = line.decode().partition(":")
         fields[name.lower()] = value.strip()
+    if "content-length" not in fields:
+        raise ValueError("WARC record without a content length")
     return fields
 
 
-def _page(urn: str) -> int:
-    return int(urn.rpartition(":")[2].rstrip(">"))
+def _page(urn: str) -> int | None:
+    """The page id in a record's id; None for a record of a page without one."""
+    kind, _, name = urn.strip("<>").rpartition(":")
+    return int(name) if kind == "urn:page" else None
 
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of every record of one gzip-compressed WARC file, in order."""
+    """Header fields and block of every record of one gzip-compressed WARC file, in order.
+
+    Raises ``ValueError`` on a malformed or incomplete record.
+    """
     with gzip.GzipFile(fileobj=io.BytesIO(archive)) as stream:
-        while fields := _headers(stream):
-            yield fields, stream.read(int(fields["content-length"]))
-            stream.read(len(RECORD_END))
+        while (fields := _headers(stream)) is not None:
+            size = int(fields["content-length"])
+            block = stream.read(size)
+            if len(block) < size or stream.read(len(RECORD_END)) != RECORD_END.encode():
+                raise ValueError(f"WARC record {fields.get('warc-record-id')} does not end after {size} bytes")
+            yield fields, block
+
+
+def _sort_key(capture: tuple) -> tuple:
+    """URL key, time and page, nulls first as Spark sorts them."""
+    key, time, page = capture[:3]
+    return key, time is not None, time, page is not None, page
 
 
 def captures(archive: bytes, name: str) -> list[tuple]:
@@ -116,9 +141,10 @@ def captures(archive: bytes, name: str) -> list[tuple]:
         if fields["warc-type"] == "response" and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
             raise ValueError(f"damaged record of page {page} in {name}")
         refers = _page(fields["warc-refers-to"]) if "warc-refers-to" in fields else None
-        run.append((url_key(fields["warc-target-uri"]), fields["warc-date"], page, size, digest,
+        date = fields["warc-date"]
+        run.append((url_key(fields["warc-target-uri"]), None if date == NO_DATE else date, page, size, digest,
                     fields["warc-type"], refers, name))
-    return sorted(run, key=lambda c: c[:3])
+    return sorted(run, key=_sort_key)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +180,7 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
     def beats(a: int, b: int) -> bool:
         if at[a] >= len(runs[a]) or at[b] >= len(runs[b]):
             return at[b] >= len(runs[b]) and (at[a] < len(runs[a]) or a < b)
-        return (runs[a][at[a]][:3], a) < (runs[b][at[b]][:3], b)
+        return (_sort_key(runs[a][at[a]]), a) < (_sort_key(runs[b][at[b]]), b)
 
     winners, losers = [0] * k + list(range(k)), [0] * k
     for node in range(k - 1, 0, -1):
@@ -194,7 +220,8 @@ def capture_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages and return their capture histories, read back from the archives.
 
     The pages table has no capture times.  Ids are given in crawl order, so
-    each page counts as captured one second after the page before it.
+    each page counts as captured one second after the page before it, and a page
+    without an id has no capture time.
     """
     folder = f"{shared_root(spark)}/archives/{uuid.uuid4().hex}"
     write_archives(read_table(spark, tables_dir, "pages"), folder, F.timestamp_seconds("page_id"))

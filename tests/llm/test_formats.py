@@ -1,14 +1,16 @@
 """WARC archives, chat texts and source mixtures."""
 
+import gzip
 import hashlib
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm.chat import chat_digest, format_chats, formatted_text
 from orderlake.llm.mixing import BLOCK_DOCS, block_slots, mix_sources, schedule
-from orderlake.llm.warc import merge_index, merge_runs, read_archives, write_archives
+from orderlake.llm.warc import merge_index, merge_runs, read_archives, records, write_archives
 
 
 def test_loser_tree_merges_like_a_sort():
@@ -36,6 +38,27 @@ def test_archives_round_trip(spark, tmp_path):
                              "revisit" if revisit else "response", 6 if revisit else None)
 
 
+def test_pages_without_an_id_are_archived_too(spark, tmp_path):
+    big = "x" * 1_000
+    rows = [(1, "http://a.org", "one"), (None, "http://a.org", "two"), (None, None, None), (None, "http://b.org", big),
+            (4, "http://b.org", big), (5, "http://c.org", "last")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    write_archives(pages, str(tmp_path / "archives"), F.timestamp_seconds("page_id"))
+    index = merge_index(read_archives(spark, str(tmp_path / "archives"))).collect()
+    assert [(r["url_key"], r["page_id"], r["captured_at"] is None, r["payload_bytes"], r["refers_to"]) for r in index] == [
+        (")", None, True, 0, None), ("org,a)", None, True, 3, None), ("org,a)", 1, False, 3, None),
+        ("org,b)", None, True, 1_000, 4), ("org,b)", 4, False, 1_000, None), ("org,c)", 5, False, 4, None)]
+
+
+def test_malformed_archives_are_refused():
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
+    assert [block for _, block in records(gzip.compress(record * 2))] == [b"ok", b"ok"]
+    # deliberately damaged for the test
+    for damaged in (record + b"\r\n\r\n" + record, record + record[:-6], record + record[:30], record.replace(b": 2", b": 1")):
+        with pytest.raises(ValueError):
+            list(records(gzip.compress(damaged)))
+
+
 def test_chats_come_back_unchanged(spark):
     # made-up turns whose texts look like marks of this and other templates
     texts = ["<|end|>", "\\<|turn|>\\", "<\\|text|>", "<", "|next|>", "", None, "\\### Assistant: </turn> ok", "é\n\nß"]
