@@ -1,37 +1,33 @@
 """Order documents so that sources appear in target proportions all along.
 
-Each source's documents are cut into blocks, and the blocks take slots of one
-sequence by proportionate-fair scheduling.  With weight w, block k of a source
-is released at slot floor(k / w) and due by slot ceil((k + 1) / w); every slot
-goes to the released block that is due first.  As long as all sources have
-blocks left, each one is less than one block away from its exact share at
-every slot.
-
-Releases and deadlines come from the exact weights, as fractions of whole
-numbers, so no rounding adds up however long the sequence is, and a small
-source takes a slot only when one is due.  A block costs a few heap operations
-whatever the number of sources.  Documents take their slot by their number
-within the source.  Those numbers come from a range partitioning by source and
-hash, which spreads a source that holds most documents over many tasks.
+Each source's documents are cut into blocks, and every block takes a slot of
+one sequence.  The sources are the leaves of a binary tree whose nodes have the
+weight of their leaves.  Every node divides its slots between its two branches:
+after N slots the left one, with a share a of the weight, has had a * N of
+them, rounded.  So the slot of a source's block follows from its number alone,
+level by level up to the root: no sequence is kept, nothing repeats, and no
+rounding adds up over time.
+
+A division is off by half a slot at most, of which a source bears its share of
+the branch.  Branches about double in weight from level to level, so a source
+stays within two blocks of its exact share at every slot, whatever the number
+of sources, as long as all sources have blocks left.
+
+Documents are numbered within their source by a range partitioning by source
+and hash, which spreads a source that holds most documents over many tasks.
 """
 
 from __future__ import annotations
 
-import heapq
-import itertools
-from collections.abc import Iterator, Sequence
-from fractions import Fraction
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from orderlake.llm.tables import read_table, stored
 from orderlake.session import shuffle_partitions
 
 BLOCK_DOCS = 16    # documents of one source that stay together
 FLATTEN = 0.7      # default target: share of documents to this power, which favours small sources
-BATCH = 50_000     # slots that are handed to Spark at a time
+WEIGHT_BITS = 50   # weights are whole parts of about 2 ** WEIGHT_BITS
+LEVELS = WEIGHT_BITS + 2
 
 
 def target_weights(docs: DataFrame, flatten: float = FLATTEN) -> DataFrame:
@@ -39,63 +35,50 @@ def target_weights(docs: DataFrame, flatten: float = FLATTEN) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count(F.lit(1)), F.lit(flatten)).alias("weight"))
 
 
-def block_slots(weights: Sequence[float], blocks: Sequence[int | None]) -> Iterator[tuple[int, int, int]]:
-    """``(source, block, slot)`` in the order of slots; sources and blocks are numbered from 0.
+def share_paths(weights: DataFrame) -> DataFrame:
+    """``source, path``: the branches from each source up to the root of the tree.
 
-    A source has ``blocks`` blocks, or no end of them for None.
-    """
-    exact = [Fraction(repr(w)) for w in weights]  # 0.3 is three tenths
-    total = sum(exact)
-    per_block = [(total / w).as_integer_ratio() for w in exact]  # slots from one block of a source to its next
-
-    def window(source: int, block: int) -> tuple[int, int]:
-        slots, parts = per_block[source]
-        return block * slots // parts, -(-(block + 1) * slots // parts)
-
-    released = [(window(i, 0)[1], i, 0) for i, n in enumerate(blocks) if n is None or n > 0]
-    heapq.heapify(released)
-    later: list[tuple[int, int, int, int]] = []
-    slot = 0
-    while released or later:
-        if not released:
-            slot = max(slot, later[0][0])  # the slots until then belong to sources that have run out
-        while later and later[0][0] <= slot:
-            heapq.heappush(released, heapq.heappop(later)[1:])
-        _, source, block = heapq.heappop(released)
-        yield source, block, slot
-        slot += 1
-        block += 1
-        if blocks[source] is None or block < blocks[source]:
-            release, due = window(source, block)
-            heapq.heappush(later, (release, due, source, block))
-
-
-def schedule(weights: DataFrame, period: int | None = None) -> DataFrame:
-    """The slot of every block: ``source, block, slot``.
-
-    ``weights(source, weight, blocks)`` has the number of each source's
-    blocks; without that column no source runs out, and ``period`` says after
-    how many slots to stop.  Sources whose weight is null or not above 0 get
-    no slots.
+    A branch has its weight ``part``, the weight ``whole`` of the node it
+    belongs to, and ``right``, 1 or 0.  The sources lie side by side on a line
+    by weight, and the binary digits of their middles are their ways down the
+    tree.  Sources whose weight is null or not above 0 are left out.
     """
-    blocks = F.col("blocks").cast("long") if "blocks" in weights.columns else F.lit(None).cast("long")
-    tasks = weights.filter(F.col("weight") > 0).select("source", F.col("weight").cast("double").alias("weight"),
-                                                       blocks.alias("blocks"))
-    out = T.StructType([tasks.schema["source"], T.StructField("block", T.LongType()), T.StructField("slot", T.LongType())])
-    arrow = to_arrow_schema(out)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = [batch for batch in batches if batch.num_rows]
-        if not given:
-            return
-        table = pa.Table.from_batches(given).sort_by("source").combine_chunks()
-        sources = table["source"].combine_chunks()
-        slots = itertools.islice(block_slots(table["weight"].to_pylist(), table["blocks"].to_pylist()), period)
-        while part := list(itertools.islice(slots, BATCH)):
-            source, block, slot = (pa.array(column, pa.int64()) for column in zip(*part, strict=True))
-            yield pa.RecordBatch.from_arrays([sources.take(source).cast(arrow.field(0).type), block, slot], schema=arrow)
-
-    return tasks.repartition(1).mapInArrow(run, out)  # one row per source
+    given = weights.groupBy("source").agg(F.sum("weight").alias("weight")).filter(F.col("weight") > 0)
+    total = given.agg(F.sum("weight").alias("total"))
+    parts = given.crossJoin(F.broadcast(total)).select(  # one row
+        "source", F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * 2**WEIGHT_BITS)).cast("long").alias("part"))
+    # one row per source
+    line = Window.orderBy(F.desc("part"), "source").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = parts.withColumn("middle", 2 * F.sum("part").over(line) - F.col("part"))
+    nodes = placed.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level")).withColumn(
+        "node", F.expr(f"shiftright(middle, {LEVELS} - level)"))
+    wholes = nodes.withColumn("whole", F.sum("part").over(Window.partitionBy("level", "node"))).groupBy("source", "middle").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("level", "whole"))), lambda x: x["whole"]).alias("wholes"))
+    # a node with a single branch leaves all slots to it
+    return wholes.select("source", F.expr(f"""filter(transform(sequence({LEVELS}, 1, -1), level -> struct(
+        wholes[level] as part, wholes[level - 1] as whole, shiftright(middle, {LEVELS} - level) & 1 as right)),
+        branch -> branch.part < branch.whole)""").alias("path"))
+
+
+def block_slot(path: Column, block: Column) -> Column:
+    """The slot of a source's block; both are numbered from 0."""
+    def above(number: Column, branch: Column) -> Column:
+        # the first slot of the node after which the branch has had more than ``number`` slots
+        wide = ((2 * number + 1).cast("decimal(18,0)") * branch["whole"].cast("decimal(18,0)")
+                + (branch["right"] - 1).cast("decimal(1,0)"))
+        return F.call_function("div", wide, (2 * branch["part"]).cast("decimal(18,0)"))
+
+    return F.aggregate(path, block.cast("long"), above)
+
+
+def schedule(weights: DataFrame, period: int) -> DataFrame:
+    """The first ``period`` slots while no source has run out: ``source, block, slot``."""
+    root = F.coalesce(F.element_at("path", -1)["whole"], F.lit(1))
+    own = F.coalesce(F.element_at("path", 1)["part"], F.lit(1))
+    blocks = F.sequence(F.lit(0).cast("long"), F.ceil(own / root * period) + 2)
+    return (share_paths(weights).select("source", "path", F.explode(blocks).alias("block"))
+            .select("source", "block", block_slot(F.col("path"), F.col("block")).alias("slot"))
+            .filter(F.col("slot") < period))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_docs: int = BLOCK_DOCS,
@@ -119,21 +102,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_docs: i
     runs = rows.groupBy("source", "__part").agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
     earlier = F.expr("coalesce(sum(__n) over (partition by source order by __part "
                      "rows between unbounded preceding and 1 preceding), 0)")
-    runs = runs.select(F.col("source").alias("__source"), F.col("__part").alias("__run"), "__n",
+    runs = runs.select(F.col("source").alias("__source"), F.col("__part").alias("__run"),
                        (earlier - F.col("__first")).alias("__shift"))
-    sizes = runs.groupBy("__source").agg(F.ceil(F.sum("__n") / block_docs).alias("blocks"))
-    # stored, so that it is computed once and joined by its real size
-    slots = stored(schedule(weights.join(sizes, F.col("source").eqNullSafe(F.col("__source")))
-                            .select("source", "weight", "blocks")))
-    slots = slots.select(*[F.col(c).alias(f"__slot_{c}") for c in slots.columns])
+    paths = share_paths(weights).select(F.col("source").alias("__of"), F.col("path").alias("__path"))
     numbered = (rows.join(F.broadcast(runs), rows["source"].eqNullSafe(runs["__source"])
                           & (rows["__part"] == runs["__run"]))  # a few rows per partition
                 .withColumn("__number", F.col("__row") + F.col("__shift"))
-                .withColumn("__block", F.floor(F.col("__number") / block_docs)))
-    placed = numbered.join(slots, F.col("source").eqNullSafe(F.col("__slot_source"))
-                           & (F.col("__block") == F.col("__slot_block")), "left")
-    position = F.col("__slot_slot") * block_docs + F.pmod("__number", F.lit(block_docs))
-    return placed.select(*docs.columns, F.coalesce(position, F.lit(2**62) + F.col("__row")).alias("mix_position"))
+                .join(F.broadcast(paths), F.col("source").eqNullSafe(F.col("__of")), "left"))  # one row per source
+    slot = block_slot(F.col("__path"), F.floor(F.col("__number") / block_docs))
+    position = slot * block_docs + F.pmod("__number", F.lit(block_docs))
+    return numbered.select(*docs.columns, F.coalesce(position, F.lit(2**62) + F.col("__row")).alias("mix_position"))
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
