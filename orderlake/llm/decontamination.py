@@ -6,7 +6,8 @@ replaced still agrees with its source under some mask at some place, where
 plain word n-grams would all be broken.  Every place of every document is
 hashed under every mask and joined to the hashes of the benchmark; around each
 hit the words are then compared one by one, and the hit counts when enough of
-them agree.
+them agree.  Items too short for that are looked up as a whole, and all their
+words must agree.
 
 All of it is DataFrame expressions.  The benchmark is the small side: its seeds
 are counted first and broadcast in blocks of at most ``BLOCK_SEEDS`` rows, so a
@@ -15,6 +16,7 @@ benchmark of any size fits, with one pass over the documents per block.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -24,6 +26,7 @@ from orderlake.llm.tables import read_table
 MASKS = ("11101011", "110100111")
 MARGIN = 3          # words compared on either side of a hit
 MIN_COMPARED = 12   # least words that a comparison must have
+MIN_WORDS = 3       # least words of an item; one or two words are no passage
 MIN_EQUAL = 0.8     # least share of them that must agree
 BLOCK_SEEDS = 100_000
 PIECE = 256         # places of a text that are hashed as one row
@@ -65,33 +68,64 @@ def _seeds(df: DataFrame, *columns: str) -> DataFrame:
                        (F.col("first") + number).alias("place"), "seed")
 
 
+def _whole_items(docs: DataFrame, items: DataFrame) -> list[DataFrame]:
+    """``doc_id, item_id, place, last`` wherever a document holds all words of a short item in order."""
+    short = items.filter(F.size("words") < MIN_COMPARED).select(
+        "item_id", F.filter("words", lambda word: word != F.xxhash64(F.lit(""))).alias("item_words"))
+    short = short.select("*", F.size("item_words").alias("n"), F.xxhash64("item_words").alias("seed")).filter(
+        F.col("n") >= MIN_WORDS).distinct()
+    counts = {r["n"]: r["count"] for r in short.groupBy("n").count().collect()}  # fewer than MIN_COMPARED lengths
+    if not counts:
+        return []
+    starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1, F.lit(PIECE)))
+    pieces = docs.select("doc_id", "words", F.explode_outer(starts).alias("first")).select(
+        "doc_id", "first", F.slice("words", F.col("first") + 1, PIECE + max(counts) - 1).alias("around"))
+    places = F.sequence(F.lit(0), F.least(F.lit(PIECE), F.size("around")) - 1)
+
+    def of_length(n: int) -> Column:
+        return F.transform(places, lambda i: F.struct(
+            F.lit(n).alias("n"), i.alias("at"), F.xxhash64(F.slice("around", i + 1, n)).alias("seed")))
+
+    runs = pieces.filter(F.col("first").isNotNull()).select(
+        "doc_id", "first", "around", F.explode_outer(F.concat(*map(of_length, sorted(counts)))).alias("run")).select(
+        "doc_id", "first", "around", "run.*")
+    blocks = math.ceil(sum(counts.values()) / BLOCK_SEEDS)
+    return [runs.join(F.broadcast(short.filter(F.pmod("seed", F.lit(blocks)) == block)), ["n", "seed"])
+            .filter(F.slice("around", F.col("at") + 1, F.col("n")) == F.col("item_words"))
+            .select("doc_id", "item_id", (F.col("first") + F.col("at")).alias("place"),
+                    (F.col("first") + F.col("at") + F.col("n") - 1).alias("last")) for block in range(blocks)]
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that share a passage.
 
     ``hits`` counts the verified places, ``first_word`` and ``last_word`` span
-    them in the document.  Texts shorter than a mask share nothing; nor do
-    null texts.  Repeated documents with one id are reported once.
+    them in the document.  Items of fewer than ``MIN_COMPARED`` words are found
+    where they stand word for word.  Items of fewer than ``MIN_WORDS`` words
+    and null texts share nothing.  Repeated documents with one id are reported
+    once.
     """
     items = benchmark.select("item_id", word_array(F.col("text")).alias("words"))
     seeds = _seeds(items, "item_id").select(
         "seed", "item_id", F.col("around").alias("item_words"), F.col("at").alias("item_at")).distinct()
     blocks = max(1, math.ceil(seeds.count() / BLOCK_SEEDS))
-    texts = _seeds(docs.select("doc_id", word_array(F.col("text")).alias("words")), "doc_id")
+    words = docs.select("doc_id", word_array(F.col("text")).alias("words"))
+    texts = _seeds(words, "doc_id")
     span = max(map(len, MASKS))
     compared = F.filter(F.sequence(F.lit(-MARGIN), F.lit(span + MARGIN - 1)),
                         lambda j: (F.col("item_at") + j >= 0) & (F.col("item_at") + j < F.size("item_words")))
     equal = F.filter(compared, lambda j: (F.col("at") + j >= 0)
                      & (F.get("item_words", F.col("item_at") + j) == F.get("around", F.greatest(F.col("at") + j, F.lit(0)))))
-    found = None
+    found = []
     for block in range(blocks):
         part = seeds.filter(F.pmod("seed", F.lit(blocks)) == block)
         hits = texts.join(F.broadcast(part), "seed").select(
             "doc_id", "item_id", "place", F.size(compared).alias("compared"), F.size(equal).alias("equal"))
         hits = hits.filter((F.col("compared") >= MIN_COMPARED) & (F.col("equal") >= MIN_EQUAL * F.col("compared")))
-        found = hits if found is None else found.unionByName(hits)
-    return found.groupBy("doc_id", "item_id").agg(
+        found.append(hits.select("doc_id", "item_id", "place", (F.col("place") + span - 1).alias("last")))
+    return functools.reduce(DataFrame.unionByName, found + _whole_items(words, items)).groupBy("doc_id", "item_id").agg(
         F.count(F.lit(1)).alias("hits"), F.min("place").cast("long").alias("first_word"),
-        (F.max("place") + span - 1).cast("long").alias("last_word"))
+        F.max("last").cast("long").alias("last_word"))
 
 
 def contaminated_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,16 @@ def test_passages_with_changed_words_are_found(spark):
     assert without_passages(df, benchmark.limit(0)).count() == len(docs)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = ["Who wrote the Iliad?", "one two three four five six seven eight nine ten", "a b c d e f g h i j k", "of the"]
+    filler = " ".join(f"w{k}" for k in range(254))
+    docs = [f"{filler} who wrote: the ILIAD", "Who wrote the Odyssey? The Iliad", f"x {items[1]}. {filler}", items[2], "of the", "", None]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted(tuple(r) for r in find_passages(df, benchmark).collect()) == [
+        (0, 0, 1, 254, 257), (2, 1, 1, 1, 10), (3, 2, 1, 0, 10)]
+
+
 def test_url_rules_and_learnt_templates(spark):
     rules = (("org/", "allow"), ("example.org/es/", "block"), ("spam.com/a/", "block"))
     urls = ["https://Example.ORG/es/1?q#f", "http://x.example.org/en/1", "http://badexample.org", "no scheme", None,
