@@ -1,15 +1,11 @@
 """Byte-level BPE: texts to token ids and back, by SQL in every partition.
 
-A pattern splits texts into words.  The words that a task has not seen yet are
-rows of a DuckDB table, one per token and position, that start as single bytes.
-A recursive query joins neighbouring tokens with the table of merges and
+A pattern splits texts into words.  The distinct words of a few megabytes of text
+are rows of a DuckDB table, one per token and position, that start as single
+bytes.  A recursive query joins neighbouring tokens with the table of merges and
 contracts each word's leftmost pair of the lowest rank, until no pair is left.
-Two short cuts keep long words cheap without changing any result:
-
-* All places of the lowest pair are contracted at once, from left to right,
-  unless its token may take part in a merge of an even lower rank.
-* Long words are cut between two bytes that no token holds side by side, as no
-  merge can cross such a place.
+Long words are first cut between bytes that no token holds side by side, as no
+merge can cross such a place.
 
 Decoding joins ids with the vocabulary and aggregates their bytes in order.
 
@@ -35,26 +31,49 @@ from orderlake.llm.tables import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
-SLICE_BYTES = 4 * 1024 * 1024  # text handled at once, unless a single one is longer
-QUERY_BYTES = 1024 * 1024      # bytes of new words in one query
-LONG_WORD = 64                 # bytes from which a word is cut where it can be
-KNOWN_WORDS = 300_000          # words that a worker remembers
-
-# ``key`` of a pair: the rank of its token, then 1 if it must be contracted singly, then its place in the word.
+SLICE_BYTES = 4 * 1024 * 1024  # texts or ids handled at once, unless a single row has more
+QUERY_BYTES = 1024 * 1024      # bytes of words in one query
+LONG_WORD = 128                # bytes from which a word is cut where it can be
+SQL_MEMORY = "256MB"           # beyond it DuckDB uses the disk
+
+# Every row is a token with the one after it.  In each step a word's lowest pair,
+# by rank and then by place, becomes one token: its left row goes, and its right
+# row moves to its place.  ``low`` holds the rank, then both places.
 MERGE = """
+WITH RECURSIVE step(done, word, pos, token, next_pos, next) AS (
+  SELECT false, word, pos, token, next_pos, next FROM letters
+  UNION ALL
+  (WITH pairs AS (
+     SELECT s.*, (m.rank::BIGINT << 32) + (s.pos << 8) + s.next_pos AS pair
+     FROM step s LEFT JOIN merges m ON m.first = s.token AND m.second = s.next WHERE NOT s.done),
+   lows AS (SELECT word, min(pair) AS low FROM pairs GROUP BY word)
+   SELECT low IS NULL, p.word,
+          CASE WHEN p.pos = low & 255 THEN ((low >> 8) & 255)::INTEGER ELSE p.pos END,
+          CASE WHEN p.pos = low & 255 THEN (low >> 32)::INTEGER ELSE p.token END,
+          p.next_pos,
+          CASE WHEN p.next_pos = (low >> 8) & 255 THEN (low >> 32)::INTEGER ELSE p.next END
+   FROM pairs p JOIN lows l ON l.word = p.word
+   WHERE low IS NULL OR pair IS DISTINCT FROM low))
+SELECT word, list(token ORDER BY pos) AS ids FROM step WHERE done GROUP BY word ORDER BY word
+"""
+
+# The same for long words, which may repeat a pair very often.  All places of the
+# lowest pair are contracted at once, every second one where they overlap, unless
+# its token may take part in a merge of an even lower rank (``single``).
+MERGE_LONG = """
 WITH RECURSIVE step(done, word, pos, token) AS (
   SELECT false, word, pos, token FROM letters
   UNION ALL
   SELECT low IS NULL, word, pos,
-         CASE WHEN key >> 32 = low >> 32 AND (CASE WHEN (low >> 31) & 1 = 1 THEN key = low ELSE run % 2 = 0 END)
-              THEN (key >> 32)::INTEGER ELSE token END
+         CASE WHEN pair >> 32 = low >> 32 AND (CASE WHEN (low >> 31) & 1 = 1 THEN pair = low ELSE run % 2 = 0 END)
+              THEN (pair >> 32)::INTEGER ELSE token END
   FROM (
-    SELECT *, pos - 1 - coalesce(max(CASE WHEN key >> 32 IS DISTINCT FROM low >> 32 THEN pos END)
+    SELECT *, pos - 1 - coalesce(max(CASE WHEN pair >> 32 IS DISTINCT FROM low >> 32 THEN pos END)
                                  OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
     FROM (
-      SELECT *, min(key) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS low
+      SELECT *, min(pair) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS low
       FROM (
-        SELECT t.word, t.pos, t.token, m.key + t.pos AS key
+        SELECT t.word, t.pos, t.token, (m.rank::BIGINT << 32) + (m.single::BIGINT << 31) + t.pos AS pair
         FROM (SELECT word, token, lead(token) OVER w AS next, row_number() OVER w AS pos
               FROM step WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY pos)) t
         LEFT JOIN merges m ON m.first = t.token AND m.second = t.next)
@@ -78,35 +97,49 @@ class _Numbers(dict):
         return value
 
 
-class Codec:
-    """The vocabulary of a rank file in a DuckDB connection of its own."""
+class _Tables:
+    """A DuckDB connection whose tables are filled from columns."""
+
+    def __init__(self):
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": SQL_MEMORY})
+
+    def fill(self, name: str, **columns) -> None:
+        self.sql.register("given", pa.table(columns))
+        self.sql.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
+        self.sql.unregister("given")
+
+    def rows(self, query: str) -> pa.Table:
+        return self.sql.sql(query).to_arrow_table()
+
+
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... within each of some runs of the given sizes."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
-    def __init__(self, ranks: bytes, pattern: str):
-        self.ids = {base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines())}
+
+def _vocabulary(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines())}
+
+
+class Encoder:
+    """Turns texts into the ids of a rank file's tokens."""
+
+    def __init__(self, ranks: bytes, pattern: str = PATTERN):
+        self.ids = _vocabulary(ranks)
         self.split = regex.compile(pattern).finditer
         self.bytes = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.known: dict[str, np.ndarray] = {}
-        pairs, single, self.joint = [], set(), np.zeros(65536, dtype=bool)
+        merges, single = [], set()
+        self.joint = np.zeros(65536, dtype=bool)  # pairs of bytes that some token holds side by side
         for token, rank in self.ids.items():
             for i in range(1, len(token)):
                 self.joint[token[i - 1] * 256 + token[i]] = True
                 parts = self.ids.get(token[:i]), self.ids.get(token[i:])
                 if None not in parts:
-                    pairs.append((*parts, rank))
+                    merges.append((*parts, rank))
                     single.update(p for p in parts if p > rank)
-        first, second, rank = np.array(pairs, dtype=np.int64).reshape(-1, 3).T
-        self.sql = duckdb.connect(config={"threads": 1})
-        self._table("merges", first=first.astype("int32"), second=second.astype("int32"),
-                    key=(rank << 32) + (np.isin(rank, list(single)).astype(np.int64) << 31))
-        self._table("vocabulary", token=np.array(list(self.ids.values()), dtype=np.int32), hex=[t.hex() for t in self.ids])
-
-    def _table(self, name: str, **columns) -> None:
-        self.sql.register("given", pa.table(columns))
-        self.sql.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
-        self.sql.unregister("given")
-
-    def _rows(self, query: str) -> pa.Table:
-        return self.sql.sql(query).to_arrow_table()
+        first, second, rank = np.array(merges, dtype=np.int32).reshape(-1, 3).T
+        self.tables = _Tables()
+        self.tables.fill("merges", first=first, second=second, rank=rank, single=np.isin(rank, list(single)))
 
     def _pieces(self, word: bytes) -> list[bytes]:
         """A long word cut where no merge can cross."""
@@ -116,59 +149,64 @@ class Codec:
         cuts = [0, *(np.flatnonzero(~self.joint[codes[:-1] * 256 + codes[1:]]) + 1).tolist(), len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
-    def _merged(self, words: list[bytes]) -> list[np.ndarray]:
-        """The ids of every word, by the recursive query."""
-        out, start = [], 0
-        while start < len(words):
-            end, size = start, 0
-            while end < len(words) and (end == start or size + len(words[end]) <= QUERY_BYTES):
-                size += len(words[end])
-                end += 1
-            sizes = np.fromiter(map(len, words[start:end]), dtype=np.int64)
-            codes = np.frombuffer(b"".join(words[start:end]), dtype=np.uint8)
-            self._table("letters", word=np.repeat(np.arange(len(sizes)), sizes), token=self.bytes[codes],
-                        pos=np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
-            found = self._rows(MERGE)["ids"].combine_chunks()
-            out += np.split(found.values.to_numpy(), found.offsets.to_numpy()[1:-1])
-            start = end
+    def _merged(self, words: list[bytes], query: str) -> list[np.ndarray]:
+        """The ids of every word, by a recursive query over blocks of words."""
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        block = np.cumsum(sizes) // QUERY_BYTES
+        out = []
+        for part in np.split(np.arange(len(words)), np.flatnonzero(np.diff(block)) + 1) if words else []:
+            size = sizes[part]
+            token = self.bytes[np.frombuffer(b"".join(words[part[0]:part[-1] + 1]), dtype=np.uint8)]
+            pos = _places(size).astype(np.int32)
+            after = np.append(token[1:], np.int32(-1))
+            after[np.cumsum(size) - 1] = -1  # nothing follows a word's last token
+            self.tables.fill("letters", word=np.repeat(np.arange(len(part), dtype=np.int32), size), pos=pos,
+                             token=token, next_pos=pos + np.int32(1), next=after)
+            found = self.tables.rows(query)["ids"].combine_chunks()
+            values, ends = found.values.to_numpy(), found.offsets.to_numpy().tolist()
+            out += [values[a:b] for a, b in zip(ends, ends[1:], strict=False)]
         return out
 
-    def _learn(self, words: Iterable[str]) -> None:
-        """Remember the ids of new words."""
-        new = [(w, w.encode("utf-8", "surrogateescape")) for w in words]
-        whole = [(w, self.ids[b]) for w, b in new if b in self.ids]
-        self.known.update((w, np.array([i], dtype=np.int32)) for w, i in whole)
-        rest = [(w, self._pieces(b)) for w, b in new if b not in self.ids]
+    def _ids_of(self, words: list[bytes]) -> list[np.ndarray]:
+        """The ids of distinct words."""
         pieces = _Numbers()
-        places = [[pieces[p] for p in parts] for _, parts in rest]
-        ids = self._merged(list(pieces))
-        self.known.update((w, ids[p[0]] if len(p) == 1 else np.concatenate([ids[i] for i in p]))
-                          for (w, _), p in zip(rest, places, strict=True))
+        parts = [[pieces[w]] if w in self.ids else [pieces[p] for p in self._pieces(w)] for w in words]
+        found: dict[bytes, np.ndarray] = {p: np.array([self.ids[p]], dtype=np.int32) for p in pieces if p in self.ids}
+        for query, chosen in ((MERGE, [p for p in pieces if p not in found and len(p) < LONG_WORD]),
+                              (MERGE_LONG, [p for p in pieces if p not in found and len(p) >= LONG_WORD])):
+            found.update(zip(chosen, self._merged(chosen, query), strict=True))
+        ids = [found[p] for p in pieces]
+        return [ids[p[0]] if len(p) == 1 else np.concatenate([ids[i] for i in p]) for p in parts]
 
     def encode(self, texts: list[bytes | None]) -> pa.Array:
         """The ids of every text, as an Arrow list array; null texts have none."""
-        numbers, found = _Numbers(), []
+        numbers, words = _Numbers(), []
         for text in texts:
             matches = self.split((text or b"").decode("utf-8", "surrogateescape"))
-            found.append(np.fromiter(map(numbers.__getitem__, map(methodcaller("group"), matches)), dtype=np.int64))
-        if len(self.known) + len(numbers) > KNOWN_WORDS:
-            self.known.clear()
-        self._learn(w for w in numbers if w not in self.known)
-        ids = [self.known[w] for w in numbers]
+            words.append(np.fromiter(map(numbers.__getitem__, map(methodcaller("group"), matches)), dtype=np.int32))
+        ids = self._ids_of([w.encode("utf-8", "surrogateescape") for w in numbers])
         size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        start, flat = np.cumsum(size) - size, np.concatenate([*ids, np.zeros(0, dtype=np.int32)])
-        word = np.concatenate([*found, np.zeros(0, dtype=np.int64)])
-        step = np.cumsum(size[word])
-        place = np.repeat(start[word] - step + size[word], size[word]) + np.arange(step[-1] if len(step) else 0)
-        ends = np.cumsum([0, *(size[w].sum() for w in found)])
+        ends = np.cumsum([0, *(size[w].sum() for w in words)])
+        word = np.concatenate([*words, np.zeros(0, dtype=np.int32)])
+        flat = np.concatenate([*ids, np.zeros(0, dtype=np.int32)])
+        place = np.repeat((np.cumsum(size) - size)[word], size[word]) + _places(size[word])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[place], pa.int32()))
 
+
+class Decoder:
+    """Turns ids of a rank file's tokens back into bytes."""
+
+    def __init__(self, ranks: bytes):
+        ids = _vocabulary(ranks)
+        self.tables = _Tables()
+        self.tables.fill("vocabulary", token=np.array(list(ids.values()), dtype=np.int32), hex=[t.hex() for t in ids])
+
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes of every sequence of ids."""
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        self._table("tokens", text=np.repeat(np.arange(len(ids)), sizes), token=np.concatenate([*ids, np.zeros(0, np.int32)]),
-                    pos=np.arange(sizes.sum()))
-        out, found = [b""] * len(ids), self._rows(SPELL)
+        self.tables.fill("tokens", text=np.repeat(np.arange(len(ids)), sizes), pos=np.arange(sizes.sum()),
+                         token=np.concatenate([*ids, np.zeros(0, np.int32)]))
+        out, found = [b""] * len(ids), self.tables.rows(SPELL)
         if (found["known"].to_numpy() != sizes[found["text"].to_numpy()]).any():
             raise ValueError("token ids that the vocabulary does not have")
         for text, spelled in zip(found["text"].to_pylist(), found["hex"].to_pylist(), strict=True):
@@ -176,10 +214,15 @@ class Codec:
         return out
 
 
-@lru_cache(maxsize=2)
-def _codec(ranks: bytes, pattern: str) -> Codec:
-    """One codec per worker: later tasks find its tables and known words again."""
-    return Codec(ranks, pattern)
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes, pattern: str) -> Encoder:
+    """One encoder per worker: later tasks find its tables again."""
+    return Encoder(ranks, pattern)
+
+
+@lru_cache(maxsize=1)
+def _decoder(ranks: bytes) -> Decoder:
+    return Decoder(ranks)
 
 
 def rank_file(path: str | None = None) -> bytes:
@@ -204,9 +247,9 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value, pattern)
+        encoder = _encoder(shared.value, pattern)
         for part in _slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column(0), codec.encode(part.column(1).to_pylist())], names=["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([part.column(0), encoder.encode(part.column(1).to_pylist())], names=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, f"doc_id {kind}, ids array<int>")
@@ -222,10 +265,10 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     at = names.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value, PATTERN)
+        decoder = _decoder(shared.value)
         for part in _slices(batches):
             ids = [np.zeros(0, np.int32) if x.as_py() is None else x.values.to_numpy(zero_copy_only=False) for x in part.column(at)]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(codec.decode(ids), pa.binary())],
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoder.decode(ids), pa.binary())],
                                              names=[*names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))

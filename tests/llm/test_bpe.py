@@ -36,14 +36,13 @@ def test_ids_equal_those_of_the_library(spark, plain):
         assert bytes(r.decoded) == text.encode()
 
 
-def test_small_slices_and_memory_change_nothing(plain, monkeypatch):
-    monkeypatch.setattr(bpe, "KNOWN_WORDS", 5)
+def test_small_queries_change_nothing(plain, monkeypatch):
     monkeypatch.setattr(bpe, "QUERY_BYTES", 30)
-    codec = bpe.Codec(bpe.rank_file(), bpe.PATTERN)
+    encoder = bpe.Encoder(bpe.rank_file())
     for texts in ([t.encode() for t in ODD[:9]], [None, b"one two onetwo"], []):
-        ids = codec.encode(texts)
+        ids = encoder.encode(texts)
         assert ids.to_pylist() == [plain.encode_ordinary((t or b"").decode()) for t in texts]
-    bad = codec.encode([b"\xff\xfe a\xc3"]).to_pylist()[0]
+    bad = encoder.encode([b"\xff\xfe a\xc3"]).to_pylist()[0]
     assert plain.decode_bytes(bad) == b"\xff\xfe a\xc3"
 
 
