@@ -67,6 +67,15 @@ PRODUCTS = T.StructType([
     T.StructField("category", T.StringType()),
 ])
 
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 # The profile fields the sales join keeps, in output order.
 PROFILE_JOIN_COLUMNS = ["name", "username", "email", "lat", "lng"]
 
@@ -83,6 +92,7 @@ TABLE_SCHEMAS = {
     "csv_lines": CSV_LINES,
     "profile_payloads": PROFILE_PAYLOADS,
     "products": PRODUCTS,
+    "events": EVENTS,
 }
 
 DETAIL = T.StructType(

@@ -24,7 +24,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -202,9 +202,14 @@ class TableStore:
         self.replace_partitions(name, updates, [BUCKET])
 
     # -- reads ----------------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None, without_batch: str | None = None) -> DataFrame:
-        """The table's current rows, without those of one appended batch if asked."""
-        live = [c for c in self.current_commits(name) if c["slot"] != f"batch:{without_batch}"]
+    def read(self, name: str, schema: T.StructType | None = None, without_batch: str | None = None,
+             only: Callable[[str], bool] | None = None) -> DataFrame:
+        """The table's current rows, without those of one appended batch if asked.
+
+        ``only`` picks the slots to read, such as single partitions.
+        """
+        live = [c for c in self.current_commits(name) if c["slot"] != f"batch:{without_batch}"
+                and (only is None or only(c["slot"]))]
         if not live:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         by_base: dict[str, list[str]] = {}
