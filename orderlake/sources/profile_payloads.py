@@ -37,7 +37,8 @@ RECORD = T.StructType([
 BODY = T.ArrayType(RECORD)
 
 # "lat": 40.7128  ->  "lat": "40.7128"   (same for lng)
-_NUMERIC_COORD = r'("(?:lat|lng)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+# Only whole JSON numbers: quoting anything else would make an invalid body valid.
+_NUMERIC_COORD = r'("(?:lat|lng)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 
 
 def _quoted_coordinates(body: Column) -> Column:
@@ -46,14 +47,16 @@ def _quoted_coordinates(body: Column) -> Column:
 
 def decoded(payloads: DataFrame) -> DataFrame:
     """Payloads with ``records`` (array, or null when the body does not decode)."""
-    # As the only value of an object, the body must be one whole JSON array: the
-    # parser would stop after the first value of a bare text and ignore the rest.
-    wrapped = F.concat(F.lit('{"body":'), _quoted_coordinates(F.col("body")), F.lit("}"))
-    parsed = F.from_json(wrapped, T.StructType([T.StructField("body", BODY)]),
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})["body"]
-    ok = ((F.col("status") == 200) & strip_space("body").startswith("[")
-          & (F.size(F.json_object_keys(wrapped)) == 1))
-    return payloads.withColumn("records", F.when(ok, parsed))
+    # The parser stops after the first complete value and ignores the rest.  So the
+    # body is put into an object, before a last field that holds the body's hash:
+    # only if that is read back was the body one whole value.
+    end = F.xxhash64("body")
+    wrapped = F.concat(F.lit('{"body":'), _quoted_coordinates(F.col("body")), F.lit(',"end":'), end.cast("string"), F.lit("}"))
+    parsed = F.from_json(wrapped, T.StructType([T.StructField("body", BODY), T.StructField("end", T.LongType())]),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    ok = ((F.col("status") == 200) & strip_space("body").startswith("[") & (parsed["end"] == end)
+          & (F.size(F.json_object_keys(wrapped)) == 2))
+    return payloads.withColumn("records", F.when(ok, parsed["body"]))
 
 
 def json_profiles_scan(payloads: DataFrame) -> DataFrame:

@@ -30,11 +30,13 @@ def test_csv_fields_with_quotes_and_odd_characters(spark):
 def test_only_whole_json_arrays_decode(spark):
     one = '[{"id": 1, "name": "N"}]'
     good = [one, "\n" + one + "\n", "[]", "  " + one]
-    bad = [one + one, one + " x]", one.replace('"', "'"), one[:-1], '{"id": 1}', "", one + ', "more": ' + one, "null"]
+    bad = [one + one, one + " x]", one.replace('"', "'"), one[:-1], '{"id": 1}', "", one + ', "more": ' + one, "null",
+           '[{"id":2}]}', '[{"id":3}]} junk', '[{"id":5}]}{"a":[', one + ', "end": 1}', one + '}, "end": [',
+           '[{"address": {"geo": {"lat": 1.2.3}}}]', '[{"address": {"geo": {"lat": 5-}}}]']
     df = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), "/", 200, b) for i, b in enumerate(good + bad)],
                                "payload_id long, fetched_at timestamp_ntz, request_path string, status int, body string")
     assert {r.payload_id for r in profile_payloads.json_profiles_scan(df).collect()} == {0, 1, 3}
-    assert {r.payload_id for r in profile_payloads.payload_errors(df).collect()} == set(range(4, 12))
+    assert {r.payload_id for r in profile_payloads.payload_errors(df).collect()} == set(range(4, 19))
 
 
 def test_distinct_lines_in_any_order_and_after_a_replay(spark, tmp_path, monkeypatch):
