@@ -1,11 +1,11 @@
 """Column expressions shared by every job (all JVM-side, codegen friendly)."""
 
 from orderlake.functions.dates import order_day, order_day_timestamp, strip_space
-from orderlake.functions.money import line_revenue, revenue_sum, revenue_key, units_sum
+from orderlake.functions.money import exact_part, far_part, line_revenue, revenue_key
 from orderlake.functions.text import is_plain_decimal, is_whole_number, valid_coordinate
 
 __all__ = [
     "order_day", "order_day_timestamp", "strip_space",
-    "line_revenue", "revenue_sum", "revenue_key", "units_sum",
+    "exact_part", "far_part", "line_revenue", "revenue_key",
     "is_plain_decimal", "is_whole_number", "valid_coordinate",
 ]

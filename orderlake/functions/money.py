@@ -8,6 +8,10 @@ added as ``decimal(38,6)``.  A double sum depends on the order in which
 partitions are combined, so the same data on a different cluster layout
 could give a different last digit and break ties in rankings; the exact
 sum cannot.  The rounding moves a line by at most 5e-7.
+
+Lines of ``EXACT_LIMIT`` and more, infinite ones included, do not fit such sums.
+They are kept apart and added as doubles, so one absurd price changes its total
+but stops no report.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import Column, functions as F
 from orderlake.functions._cols import as_col
 
 EXACT = "decimal(38,6)"
+EXACT_LIMIT = 1e20
 
 
 def line_revenue(quantity="quantity", price="price") -> Column:
@@ -25,22 +30,17 @@ def line_revenue(quantity="quantity", price="price") -> Column:
 
 
 def revenue_key(quantity="quantity", price="price") -> Column:
-    """Line revenue rounded to 6 decimals as an exact decimal."""
-    return line_revenue(quantity, price).cast(EXACT)
+    """Line revenue rounded to 6 decimals as an exact decimal; null from ``EXACT_LIMIT`` on."""
+    return exact_part(line_revenue(quantity, price))
 
 
-def revenue_sum(revenue: Column | str, exact_input: bool = False) -> Column:
-    """Sum of line revenue as double, skipping missing terms; 0.0 if none.
+def exact_part(revenue: Column | str) -> Column:
+    revenue = as_col(revenue)
+    return F.when(F.abs(revenue) < EXACT_LIMIT, revenue).cast(EXACT)
 
-    ``revenue`` is a double line revenue, or already an exact decimal when
-    ``exact_input`` is true (as produced by :func:`revenue_key`).
-    """
-    rev = as_col(revenue)
-    if not exact_input:
-        rev = rev.cast(EXACT)
-    return F.coalesce(F.sum(rev), F.lit(0).cast(EXACT)).cast("double")
 
+def far_part(revenue: Column | str) -> Column:
+    """Line revenue that exact sums leave out; null for any other line."""
+    revenue = as_col(revenue)
+    return F.when(F.abs(revenue) >= EXACT_LIMIT, revenue)
 
-def units_sum(quantity="quantity") -> Column:
-    """Sum of non-null quantities; 0 when there are none."""
-    return F.coalesce(F.sum(as_col(quantity)), F.lit(0).cast("bigint"))

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from orderlake.functions import order_day, revenue_key
+from orderlake.functions import far_part, line_revenue, order_day, revenue_key
 
 
 def prepared(order_lines: DataFrame) -> DataFrame:
-    """Order lines with ``order_day`` (DATE or null), ``order_year`` and
-    ``rev`` (exact line revenue, null when it has none)."""
+    """Order lines with ``order_day`` (DATE or null), ``order_year``, ``rev``
+    (exact line revenue, null when it has none) and ``far`` (revenue too large
+    for exact sums, see :mod:`orderlake.functions.money`)."""
     return (order_lines
             .withColumn("order_day", order_day("order_date"))
             .withColumn("order_year", F.year("order_day"))
-            .withColumn("rev", revenue_key()))
+            .withColumn("rev", revenue_key())
+            .withColumn("far", far_part(line_revenue())))
 
 
 def dated(order_lines: DataFrame) -> DataFrame:
@@ -22,12 +24,17 @@ def dated(order_lines: DataFrame) -> DataFrame:
 
 
 def exact_total(col: str = "rev") -> F.Column:
-    """Exact revenue total of a group, 0 when no line has revenue."""
+    """Exact revenue total of a group, 0 when no line has revenue.
+
+    Ranks, running totals and shares are built on it; lines in ``far`` have no
+    part in them.
+    """
     return F.coalesce(F.sum(col), F.lit(0).cast("decimal(38,6)"))
 
 
-def total_sales(col: str = "rev") -> F.Column:
-    return exact_total(col).cast("double")
+def total_sales() -> F.Column:
+    """Revenue total of a group with all its lines."""
+    return exact_total().cast("double") + F.coalesce(F.sum("far"), F.lit(0.0))
 
 
 def units() -> F.Column:

@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake import schemas
 from orderlake.functions import order_day
 from orderlake.operators import joins
 from orderlake.operators.ranking import global_rank
-from orderlake.plans import reports
+from orderlake.plans import calendar, enrich, reports
 from orderlake.plans.merge import load_and_merge
 
 LINES = ("order_id bigint, customer_id bigint, product_id bigint, quantity bigint, price double, "
@@ -139,16 +140,29 @@ def test_product_pairs_split_a_hot_order_without_changing_counts(spark, monkeypa
     assert got == {k: v for k, v in expected.items() if v >= 2}
 
 
-def test_small_helpers(spark):
-    from orderlake.functions import line_revenue, revenue_sum, units_sum
-    from orderlake.plans.merge import select_user_columns
-    df = lines(spark, [(2, 1, 5, 2, 1.5, "1/1/2023"), (1, 1, 5, None, 2.0, "1/2/2023"),
-                       (3, 2, 6, 1, float("nan"), None)])
-    got = df.groupBy("customer_id").agg(revenue_sum(line_revenue()).alias("r"),
-                                        units_sum().alias("u"))
-    assert sorted(map(tuple, got.collect())) == [(1, 3.0, 2), (2, 0.0, 1)]
-    assert [r.order_id for r in reports.preview(df, ["order_id"], n=2).collect()] == [1, 2]
-    ordered = reports.sorted_report(df.select("order_id"), "order_id")
-    assert [r.order_id for r in ordered.collect()] == [1, 2, 3]
-    users = profiles(spark, [(1, "a", "1.0")])
-    assert select_user_columns(users).columns == ["id", "name", "username", "email", "address"]
+def test_previews_and_customer_and_product_reports_are_in_order(spark):
+    df = lines(spark, [(i, 97 * i % 50, 31 * i % 40, 1, 1.0, None) for i in range(300)])
+    assert [r.order_id for r in reports.preview(df, ["order_id"], n=2).collect()] == [0, 1]
+    base = reports.weighted_base(df, profiles(spark, []), ["product_id"])
+    assert [r.customer_id for r in reports.sales_per_customer(base).collect()] == list(range(50))
+    assert [r.product_id for r in reports.avg_quantity_per_product(base).collect()] == list(range(40))
+
+
+def test_absurd_prices_stop_no_report(spark):
+    # made-up prices: infinite, beyond any decimal, missing and ordinary
+    rows = [(1, 1, 2, 1e40, "1/5/2023"), (1, 1, 1, 3.5, "1/5/2023"), (2, 1, 1, float("inf"), "2/5/2023"),
+            (3, 2, 1, float("nan"), "4/5/2023"), (3, 2, None, 2.0, "4/5/2023"), (4, 2, 3, 0.1, "4/5/2023"),
+            (5, 2, -1, 1e25, "7/5/2023"), (6, 2, 1, float("-inf"), "8/5/2023"), (6, 2, 1, 9.0, "8/5/2023")]
+    lines = spark.createDataFrame([(1, c, p, q, x, d, "f", None) for c, p, q, x, d in rows], schemas.ORDER_LINES)
+    profiles = spark.createDataFrame([], schemas.USER_PROFILES)
+    inf = float("inf")
+    base = reports.weighted_base(lines, profiles, ["product_id", "month"])
+    totals = [(1, 2e40), (2, inf), (3, 0.0), (4, 0.3), (5, -1e25), (6, -inf)]
+    same = lambda df, expected: [tuple(r) for r in df.collect()] == [pytest.approx(e) for e in expected]
+    assert same(reports.sales_per_customer(base), totals)
+    assert same(reports.top_customers(base), [(2, inf), (1, 2e40), (4, 0.3), (3, 0.0), (5, -1e25)])
+    assert same(reports.monthly_sales(base), [(1, 2e40), (2, inf), (4, 0.3), (7, -1e25), (8, -inf)])
+    assert same(reports.quarterly_sales(base), [(1, inf), (2, 0.3), (3, -inf)])
+    detail = reports.detail_base(enrich.derive_sales_columns(lines))
+    assert same(reports.sales_per_customer(detail), totals)
+    assert {r.order_day.month: r.total_sales for r in calendar.daily_revenue(lines).collect()}[7] == -1e25
