@@ -1,8 +1,8 @@
 """Byte-level BPE: texts to token ids and back, by SQL in every partition.
 
-A pattern splits texts into words.  The distinct words of a few megabytes of text
-are rows of a DuckDB table, one per token and position, that start as single
-bytes.  A recursive query joins neighbouring tokens with the table of merges and
+A pattern splits texts into words.  The words that a worker has not met yet are
+rows of a DuckDB table, one per token and position, that start as single bytes.
+A recursive query joins neighbouring tokens with the table of merges and
 contracts each word's leftmost pair of the lowest rank, until no pair is left.
 Long words are first cut between bytes that no token holds side by side, as no
 merge can cross such a place.
@@ -31,9 +31,11 @@ from orderlake.llm.tables import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
-SLICE_BYTES = 4 * 1024 * 1024  # texts or ids handled at once, unless a single row has more
+SLICE_BYTES = 2 * 1024 * 1024  # texts or ids handled at once, unless a single row has more
 QUERY_BYTES = 1024 * 1024      # bytes of words in one query
 LONG_WORD = 128                # bytes from which a word is cut where it can be
+LONG_TEXT = 1_000_000          # characters from which a text's words are not listed at once
+KNOWN_WORDS = 1_000_000        # words that a worker remembers before it starts anew
 SQL_MEMORY = "256MB"           # beyond it DuckDB uses the disk
 
 # Every row is a token with the one after it.  In each step a word's lowest pair,
@@ -90,10 +92,15 @@ FROM tokens LEFT JOIN vocabulary USING (token) GROUP BY text
 
 
 class _Numbers(dict):
-    """Gives every new key the next number."""
+    """Gives every new key the next number, and lists new keys in ``new``."""
+
+    def __init__(self):
+        super().__init__()
+        self.new = []
 
     def __missing__(self, key) -> int:
         value = self[key] = len(self)
+        self.new.append(key)
         return value
 
 
@@ -126,7 +133,7 @@ class Encoder:
 
     def __init__(self, ranks: bytes, pattern: str = PATTERN):
         self.ids = _vocabulary(ranks)
-        self.split = regex.compile(pattern).finditer
+        self.pattern = regex.compile(pattern)
         self.bytes = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int32)
         merges, single = [], set()
         self.joint = np.zeros(65536, dtype=bool)  # pairs of bytes that some token holds side by side
@@ -140,6 +147,12 @@ class Encoder:
         first, second, rank = np.array(merges, dtype=np.int32).reshape(-1, 3).T
         self.tables = _Tables()
         self.tables.fill("merges", first=first, second=second, rank=rank, single=np.isin(rank, list(single)))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without known words; later, ``flat`` holds the ids of all, ``size`` how many each has."""
+        self.known = _Numbers()
+        self.flat, self.size = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
 
     def _pieces(self, word: bytes) -> list[bytes]:
         """A long word cut where no merge can cross."""
@@ -178,19 +191,28 @@ class Encoder:
         ids = [found[p] for p in pieces]
         return [ids[p[0]] if len(p) == 1 else np.concatenate([ids[i] for i in p]) for p in parts]
 
+    def _words(self, text: bytes | None) -> np.ndarray:
+        """The numbers of a text's words in order."""
+        chars = (text or b"").decode("utf-8", "surrogateescape")
+        words = (self.pattern.findall(chars) if len(chars) < LONG_TEXT
+                 else map(methodcaller("group"), self.pattern.finditer(chars)))
+        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int32)
+
     def encode(self, texts: list[bytes | None]) -> pa.Array:
         """The ids of every text, as an Arrow list array; null texts have none."""
-        numbers, words = _Numbers(), []
-        for text in texts:
-            matches = self.split((text or b"").decode("utf-8", "surrogateescape"))
-            words.append(np.fromiter(map(numbers.__getitem__, map(methodcaller("group"), matches)), dtype=np.int32))
-        ids = self._ids_of([w.encode("utf-8", "surrogateescape") for w in numbers])
-        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        ends = np.cumsum([0, *(size[w].sum() for w in words)])
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        words = [self._words(t) for t in texts]
+        ids = self._ids_of([w.encode("utf-8", "surrogateescape") for w in self.known.new])
+        self.known.new.clear()
+        self.size = np.append(self.size, np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
+        self.flat = np.concatenate([self.flat, *ids])
+        start = np.cumsum(self.size) - self.size
         word = np.concatenate([*words, np.zeros(0, dtype=np.int32)])
-        flat = np.concatenate([*ids, np.zeros(0, dtype=np.int32)])
-        place = np.repeat((np.cumsum(size) - size)[word], size[word]) + _places(size[word])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[place], pa.int32()))
+        size = self.size[word]
+        place = np.repeat(start[word], size) + _places(size)
+        ends = np.cumsum([0, *(self.size[w].sum() for w in words)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(self.flat[place], pa.int32()))
 
 
 class Decoder:

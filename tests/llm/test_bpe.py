@@ -37,7 +37,8 @@ def test_ids_equal_those_of_the_library(spark, plain):
 
 
 def test_small_queries_change_nothing(plain, monkeypatch):
-    monkeypatch.setattr(bpe, "QUERY_BYTES", 30)
+    for name, value in {"QUERY_BYTES": 30, "KNOWN_WORDS": 5, "LONG_TEXT": 20}.items():
+        monkeypatch.setattr(bpe, name, value)
     encoder = bpe.Encoder(bpe.rank_file())
     for texts in ([t.encode() for t in ODD[:9]], [None, b"one two onetwo"], []):
         ids = encoder.encode(texts)
