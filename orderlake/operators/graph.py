@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from orderlake.operators.joins import find_hot_keys, skew_aware_left_join
-from orderlake.session import checkpointed
+from orderlake.session import checkpointed, release_finished
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -39,5 +39,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = updated
+        del from_neighbours, candidate, jumped, updated
+        release_finished(und.sparkSession)
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))

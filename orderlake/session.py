@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import SparkSession
 
 # Defaults a job relies on; every one can be overridden by the cluster config.
@@ -55,6 +57,17 @@ def checkpointed(df):
     return df.checkpoint()
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files and checkpoints that nothing refers to any more.
+
+    It does so when the driver's JVM collects the objects behind them, which a
+    driver with little garbage rarely does.  Jobs that go round in a loop ask for
+    it once a round, so their disk use does not add up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured shuffle partition count (200 when it is not a number)."""
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
