@@ -1,7 +1,8 @@
 """Delete passages of whole lines that repeat an earlier passage.
 
 The documents' lines are sequences of line ids, and a passage is a run of lines
-with at least ``MIN_WORDS`` words.  Runs that repeat are found in a suffix array
+with at least ``MIN_WORDS`` words that would have fewer without its first or its
+last line.  Runs that repeat are found in a suffix array
 that is built by distributed prefix doubling: suffixes are ranked by their first
 line, then by the first two, four, ... lines, each time by sorting the distinct
 pairs of two neighbouring ranks.  Suffixes with one rank share their first lines,
@@ -14,8 +15,10 @@ so they are an interval of the array with that common prefix.
 * The rank of a run whose length lies between two powers of two is the pair of
   the ranks at its beginning and its end.
 
-Of equal passages the first by document id and line stays; the lines of all
-later ones are deleted.
+Of equal passages the first by document id and line stays whole; the lines of
+all later ones are deleted, unless they belong to the first copy of another
+repeated passage, as where copies overlap.  So every passage still stands
+somewhere; a longer run may be left in parts, each where it stood first.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake.llm.tables import per_text, read_table
-from orderlake.session import checkpointed, shuffle_partitions
+from orderlake.session import checkpointed, release_finished, shuffle_partitions
 
 MIN_WORDS = 50
 
@@ -99,7 +102,7 @@ def _double(ranks: DataFrame, reach: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, deleted``: numbers of the lines that belong to later copies of a passage."""
+    """``doc_id, deleted``: numbers of the lines that belong to later copies of a passage only."""
     lines = per_text(docs, lambda: _lines, "line array<int>, id array<long>, words array<int>")
     lines = checkpointed(lines.select("doc_id", F.posexplode(F.arrays_zip("line", "id", "words")).alias("place", "x"))
                          .select("doc_id", "place", "x.*"))
@@ -119,13 +122,15 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         reach *= 2
         if reach <= longest:
             ranks = _double(ranks, reach // 2)
+            release_finished(docs.sparkSession)
     if named is None:
         return docs.select("doc_id", F.array().cast("array<int>").alias("deleted")).limit(0)
     named = checkpointed(named)
     run = ["size", "rank", "end"]
     first = named.groupBy(*run).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = named.join(first.filter("n > 1"), run).filter(F.struct("doc_id", "place") != F.col("first"))
-    places = later.select("doc_id", F.explode(F.expr("sequence(place, place + size - 1)")).alias("place")).distinct()
+    copies = named.join(first.filter("n > 1"), run).withColumn("stays", F.struct("doc_id", "place") == F.col("first"))
+    places = (copies.select("doc_id", "stays", F.explode(F.expr("sequence(place, place + size - 1)")).alias("place"))
+              .groupBy("doc_id", "place").agg(F.max("stays").alias("stays")).filter(~F.col("stays")))
     return (places.join(lines.select("doc_id", "place", "line"), ["doc_id", "place"])
             .groupBy("doc_id").agg(F.collect_set("line").alias("deleted")))
 

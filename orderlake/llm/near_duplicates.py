@@ -25,7 +25,7 @@ from orderlake.llm.links import compare_cells, grouped
 from orderlake.llm.tables import per_text, read_table
 from orderlake.llm.words import WordHashes, shingles, split_words
 from orderlake.operators.graph import connected_components
-from orderlake.session import checkpointed
+from orderlake.session import checkpointed, release_finished
 
 MIN_SIMILARITY = 0.8
 HASHES, BANDS, BAND_HASHES = 128, 48, 6
@@ -176,6 +176,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     edges = checkpointed(bands.join(shared, "band").filter("item != hub")
                          .select(F.col("item").alias("src"), F.col("hub").alias("dst")).distinct())
     edges = checkpointed(_contracted(edges))
+    release_finished(docs.sparkSession)
     ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     clusters = connected_components(ends, edges)
     members = clusters.select(F.col("id").alias("item"), F.col("component").alias("cell")).join(
@@ -185,6 +186,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     features = per_text(candidates, _features, "signature array<int>, shingles array<long>", key="member").select(
         "member.*", F.lit(False).alias("visitor"), "signature", "shingles").dropDuplicates(["item"])
     links = grouped(compare_cells(features, _linker(min_similarity)))
+    release_finished(docs.sparkSession)
     known = classes.select("same_a", "same_b", "item", "copies").join(links, "item", "left")
     return texts.select("doc_id", "same_a", "same_b").distinct().join(known, ["same_a", "same_b"], "left").select(
         "doc_id", F.coalesce("component", "item", "doc_id").alias("class_id"),

@@ -4,16 +4,18 @@ from orderlake.llm.line_dedup import delete_repeated_passages, without_repeated_
 
 
 def brute_force(texts, min_words):
-    """Lines left of each text, by comparing every run with every earlier one."""
+    """Lines left of each text: those of no repeated passage, and those of a passage's first copy."""
     lines = [[(i, x.strip()) for i, x in enumerate(t.split("\n")) if x.strip()] for t in texts]
-    seen, deleted = {}, set()
+    runs = {}
     for d, doc in enumerate(lines):
         for s in range(len(doc)):
             for e in range(s + 1, len(doc) + 1):
                 run = tuple(x for _, x in doc[s:e])
-                if sum(len(x.split()) for x in run) >= min_words:
-                    if seen.setdefault(run, (d, s)) != (d, s):
-                        deleted |= {(d, i) for i, _ in doc[s:e]}
+                words = [len(x.split()) for x in run]
+                if sum(words) >= min_words > sum(words) - max(words[0], words[-1]):
+                    runs.setdefault(run, []).append({(d, i) for i, _ in doc[s:e]})
+    first = set().union(*(copies[0] for copies in runs.values() if len(copies) > 1))
+    deleted = set().union(*(places for copies in runs.values() for places in copies[1:])) - first
     return ["\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in deleted) for d, t in enumerate(texts)]
 
 
@@ -29,6 +31,20 @@ def test_equals_brute_force(spark):
     assert [r["text"] for r in got.orderBy("doc_id").collect()] == brute_force(texts, 9)
 
 
+def test_the_first_of_overlapping_copies_stays_whole(spark):
+    line = " ".join(f"w{i}" for i in range(10))
+    docs = spark.createDataFrame([(1, "\n".join([line] * 6)), (2, "\n".join([line] * 5))], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in delete_repeated_passages(docs).collect()}
+    assert got == {1: "\n".join([line] * 5), 2: ""}
+
+
+def test_a_very_long_text(spark):
+    text = "\n".join(f"line {i} " + " ".join("abc" for _ in range(9)) for i in range(3_000))
+    docs = spark.createDataFrame([(1, text), (2, "x\n" + text), (3, text[:9_000])], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in delete_repeated_passages(docs).collect()}
+    assert got[1] == text and got[2] == "x" and got[3] == text[:9_000].split("\n")[-1]
+
+
 def test_odd_texts(spark):
     passage = " ".join(f"word{i}" for i in range(60))
     rows = [(1, passage), (2, "own words\n" + passage + " \nmore"), (3, passage), (4, None), (5, ""), (6, "short"), (7, "short")]
