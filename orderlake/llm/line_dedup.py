@@ -138,8 +138,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All documents, without the later copies of passages in their text.
 
-    Adds ``deleted_lines``, the number of lines that went; all other columns
-    are as they were.  Lines are equal if they are but for white space around
+    Adds ``deleted_lines``, the number of lines that went, in place of any column
+    of that name; all other columns are as they were.  Lines are equal if they are but for white space around
     them; lines without words stay and do not interrupt a passage.  Null and
     empty texts stay as they are.  Rows that repeat an id are one document.
     """
@@ -148,8 +148,9 @@ def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__lines")),
                        lambda i: F.get(lines, i))
     text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    kept = [c for c in docs.columns if c != "deleted_lines"]
     joined = docs.join(deleted, F.col("doc_id") == F.col("__id"), "left")
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
+    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in kept],
                          F.when(F.col("__lines").isNull(), 0).otherwise(F.size("__lines")).alias("deleted_lines"))
 
 
@@ -160,5 +161,7 @@ def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages deleted; those of which nothing is left are dropped."""
-    cleaned = delete_repeated_passages(docs)
-    return cleaned.filter((F.col("deleted_lines") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
+    own = "deleted_lines" in docs.columns
+    cleaned = delete_repeated_passages(docs.withColumnRenamed("deleted_lines", "__own") if own else docs)
+    left = cleaned.filter((F.col("deleted_lines") == 0) | F.col("text").rlike(r"\S")).drop("deleted_lines")
+    return (left.withColumnRenamed("__own", "deleted_lines") if own else left).select(*docs.columns)

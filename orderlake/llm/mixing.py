@@ -89,8 +89,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_docs: i
     sources' sizes.  Within a source the order is by a hash of the id.  Every
     row keeps its place once, repeated rows too; a null source is a source of
     its own.  Once a source has run out, its slots stay empty and the others
-    go on.  Sources without a weight above 0 come last, all columns are kept.
+    go on.  Sources without a weight above 0 come last.  All columns are kept but
+    one that is called ``mix_position`` already.
     """
+    docs = docs.drop("mix_position")
     weights = target_weights(docs) if weights is None else weights
     parts = shuffle_partitions(docs.sparkSession)
     order = F.struct("source", F.xxhash64(F.lit(seed), "doc_id"), "doc_id")

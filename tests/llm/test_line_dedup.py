@@ -38,6 +38,13 @@ def test_the_first_of_overlapping_copies_stays_whole(spark):
     assert got == {1: "\n".join([line] * 5), 2: ""}
 
 
+def test_a_column_of_that_name_is_kept_or_replaced(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, passage, "a"), (2, passage + "\nx", "b")], "doc_id long, text string, deleted_lines string")
+    assert {tuple(r) for r in without_repeated_passages(docs).collect()} == {(1, passage, "a"), (2, "x", "b")}
+    assert {tuple(r) for r in delete_repeated_passages(docs).collect()} == {(1, passage, 0), (2, "x", 1)}
+
+
 def test_a_very_long_text(spark):
     text = "\n".join(f"line {i} " + " ".join("abc" for _ in range(9)) for i in range(3_000))
     docs = spark.createDataFrame([(1, text), (2, "x\n" + text), (3, text[:9_000])], "doc_id long, text string")
