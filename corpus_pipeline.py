@@ -9,6 +9,7 @@ mixture of sources.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -50,12 +51,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the last one's result."""
+def written_stages(spark: SparkSession, tables_dir: str) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """Apply the stages to the documents table: each one's name, input and written result."""
     folder = f"{shared_root(spark)}/corpus/{uuid.uuid4().hex}"
     docs = read_table(spark, tables_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}-{name}"
         stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        before, docs = docs, spark.read.parquet(path)
+        yield name, before, docs
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to the documents table and return the last one's result."""
+    *_, (_, _, docs) = written_stages(spark, tables_dir)
     return docs
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each stage does to the documents of each source.
+
+    Runs the pipeline and returns ``source, step, stage``, the ``documents`` that
+    the stage was given, and how many of them it ``dropped`` or ``changed``.
+    """
+    report = None
+    for step, (name, before, after) in enumerate(written_stages(spark, tables_dir), 1):
+        result = after.select("doc_id", F.xxhash64("text").alias("new"))
+        rows = before.select("doc_id", "source", F.xxhash64("text").alias("old")).join(result, "doc_id", "left")
+        counts = rows.groupBy("source").agg(
+            F.count(F.lit(1)).alias("documents"), F.count_if(F.col("new").isNull()).alias("dropped"),
+            F.count_if(F.col("new") != F.col("old")).alias("changed"))
+        counts = counts.select("source", F.lit(step).alias("step"), F.lit(name).alias("stage"), "documents", "dropped", "changed")
+        report = counts if report is None else report.unionByName(counts)
+    return report

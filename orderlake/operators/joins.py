@@ -101,6 +101,12 @@ def measure(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"] or 0)
 
 
+def _fits(df: DataFrame) -> bool:
+    """Whether ``df`` is small enough to be broadcast."""
+    rows, size = measure(df)
+    return rows <= HOT_BROADCAST_ROWS and size <= HOT_BROADCAST_BYTES
+
+
 def _condition(left: DataFrame, left_key: str, right: DataFrame, null_safe: bool) -> Column:
     lk, rk = left[left_key], right[_RIGHT_KEY]
     return lk.eqNullSafe(rk) if null_safe else lk == rk
@@ -110,6 +116,7 @@ def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str,
                          right_key: str, null_safe: bool = False,
                          hot: HotKeys | None = None,
                          materialize_left: bool = False,
+                         measure_right: bool = False,
                          also: Callable[[DataFrame, DataFrame], Column] | None = None) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` (or ``<=>``).
 
@@ -118,9 +125,11 @@ def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str,
     two branches; when it is costly to compute (not a plain scan),
     ``materialize_left`` checkpoints it first so every reader gets the
     stored rows.  ``also(left, right)`` is a further condition that a match
-    must meet.
+    must meet.  With ``measure_right`` the right side is measured first, and is
+    broadcast whole if it is small: the left side is then read only once.
     """
-    if materialize_left:
+    small = measure_right and _fits(right)
+    if materialize_left and not small:
         left = checkpointed(left)
     right = right.withColumnRenamed(right_key, _RIGHT_KEY)
     right_cols = [c for c in right.columns if c != _RIGHT_KEY]
@@ -134,6 +143,8 @@ def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str,
         return lpart.join(rpart, cond, "left").select(
             *[lpart[c] for c in left.columns], *[rpart[c] for c in right_cols])
 
+    if small:
+        return plain(left, F.broadcast(right))
     if hot is None:
         hot = find_hot_keys(left, left_key)
     if not null_safe:
@@ -146,8 +157,7 @@ def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str,
     right_hot = right.filter(hot.flag(right[_RIGHT_KEY]))
 
     cold = plain(left_cold, right)
-    right_hot_rows, right_hot_bytes = measure(right_hot)
-    if right_hot_rows <= HOT_BROADCAST_ROWS and right_hot_bytes <= HOT_BROADCAST_BYTES:
+    if _fits(right_hot):
         hot_part = plain(left_hot, F.broadcast(right_hot))
     else:
         salts = int(min(max(2, math.ceil(hot.max_rows / SALT_TARGET_ROWS)),

@@ -101,7 +101,7 @@ class ProfileBackfill:
             return
         new = changed.select("id", F.struct(*FIELDS).alias("new"))
         lines = skew_aware_left_join(self.store.read(self.name, only=touched.__contains__), new,
-                                     "customer_id", "id", null_safe=True)
+                                     "customer_id", "id", null_safe=True, measure_right=True)
         fields = [F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)).alias(c) for c in FIELDS]
         self.store.replace_partitions(
             self.name, lines.select(*schemas.ORDER_LINE_COLUMNS, *fields, *PARTITION), PARTITION)
@@ -109,7 +109,7 @@ class ProfileBackfill:
     def _add_lines(self, lines: DataFrame, batch_id: int) -> None:
         profiles = self._stored(self.profiles, PROFILES).select("id", *FIELDS)
         place = dict(zip(PARTITION, (_bucket(), F.lit(batch_id)), strict=True))
-        joined = skew_aware_left_join(lines, profiles, "customer_id", "id", null_safe=True)
+        joined = skew_aware_left_join(lines, profiles, "customer_id", "id", null_safe=True, measure_right=True)
         # a customer is in the index before its lines are there, so no profile can miss them
         self.store.append_batch(self.index, lines.withColumns(place).select("customer_id", *PARTITION).distinct(),
                                 f"epoch-{batch_id:012d}")

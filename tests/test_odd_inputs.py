@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.operators import joins
 from orderlake.plans import approx, storage
 from orderlake.plans.quality import distinct_order_lines
 from orderlake.sources import landed_csv, profile_payloads, tables
@@ -99,3 +100,24 @@ def test_sample_does_not_depend_on_how_files_are_split(spark, data_root):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert samples[0] == samples[1] and samples[0]
+
+
+def test_a_line_dated_years_ahead_closes_no_windows(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    line = lambda date, landed: (1, 1, 1, 1, 2.0, date, "f", dt.datetime(2024, 3, landed))
+    files = [[line("1/1/2099", 1), line("3/1/2024", 1)], [line("3/2/2024", 2)], [line("3/20/2024", 20)], [line("3/21/2024", 21)]]
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.ORDER_LINES).coalesce(1).write.parquet(f"{folder}/{n}")
+    stream = landed_stream(spark, folder, "order_lines", pattern="*.parquet", recursive=True, max_files_per_trigger=1)
+    windows = jobs.stream_daily_windows(stream, TableStore(spark, str(tmp_path / "store"))).collect()
+    assert sorted((r.window_start.day, r.total_sales) for r in windows) == [(1, 2.0), (2, 2.0)]
+
+
+def test_a_small_right_side_is_broadcast_and_a_large_one_is_not(spark, monkeypatch):
+    left = spark.createDataFrame([(k,) for k in [1] * 50 + [2, 3, None]], "k long")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (None, "d")], "id long, v string")
+    expected = Counter([(1, "a"), (1, "b")] * 50 + [(2, None), (3, "c"), (None, "d")])
+    for rows in (100, 1):
+        monkeypatch.setattr(joins, "HOT_BROADCAST_ROWS", rows)
+        got = joins.skew_aware_left_join(left, right, "k", "id", null_safe=True, measure_right=True)
+        assert Counter(map(tuple, got.collect())) == expected
