@@ -51,6 +51,20 @@ TEMPLATES = (
      "copies.", "isc"),
     ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl"),
+    # warranty paragraphs and conditions, which also stand without the notices above
+    ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
+     "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+     "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY", "mit"),
+    ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+     "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+     "PARTICULAR PURPOSE ARE DISCLAIMED.", "bsd"),
+    ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+     "following disclaimer in the documentation and/or other materials provided with the distribution.", "bsd"),
+    ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+     "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License "
+     "for more details.", "gpl"),
+    ("By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and "
+     "conditions of this Creative Commons Attribution 4.0 International Public License", "cc-by"),
 )
 
 MIN_RUN = 4        # words of the shortest run that takes part in a chain

@@ -55,6 +55,12 @@ def test_notices_with_changed_words_are_found_and_prose_is_not(spark):
         assert got[i]["labels"] == [] and got[i]["n_base"] == 0 and got[i]["first_word"] is None
 
 
+def test_every_template_alone_gives_its_own_label_only(spark):
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(TEMPLATES)], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in scan_licences(docs).collect()}
+    assert got == {i: [label] for i, (_, label) in enumerate(TEMPLATES)}
+
+
 def test_empty_table_and_job(spark, data_root):
     assert scan_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     tables = f"{data_root}/sf0.001"
