@@ -2,20 +2,26 @@
 
 Two texts are close when at most ``MAX_EDITS`` single characters, and at most a
 fifth of the shorter text, have to change to turn one into the other.  Comparing
-all texts with each other is out of the question, so pairs come from a join:
+all texts with each other is out of the question, so pairs come from joins:
 
 * The shorter text is cut into one piece more than edits are allowed.  At least
-  one piece then stands unchanged in the longer text, shifted by no more than the
-  number of edits.
+  one piece then stands unchanged in the longer text, with no more edits before
+  it than pieces, so it is shifted by little.
 * The pieces are joined to the substrings of the longer texts at such places,
   for every length that a partner may have.
+* A piece that many texts share, such as the domain of email addresses, says
+  little.  What is left of these texts without it is as close as the texts are,
+  so it is cut again, and texts must share a piece of that too.
 
-The join finds every close pair.  Spark's ``levenshtein`` then measures those it
-finds.  Each distinct text takes part once, however many customers share it.
+The joins find every close pair.  Spark's ``levenshtein`` then measures those they
+find.  Each distinct text takes part once, however many customers share it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from orderlake.functions import strip_space
@@ -25,6 +31,8 @@ from orderlake.sources import tables
 
 MAX_EDITS = 2
 LEAST_LENGTH_PER_EDIT = 5
+# A piece that more texts share is combined with a further one.
+MANY_TEXTS = 30
 
 
 def compared(text: str) -> Column:
@@ -38,41 +46,66 @@ def _edits(length: Column) -> Column:
     return F.least(F.lit(MAX_EDITS), F.floor(length / LEAST_LENGTH_PER_EDIT)).cast("int")
 
 
+def _limit(a: str, b: str) -> Column:
+    """How many edits may lie between two texts."""
+    return _edits(F.least(F.char_length(a), F.char_length(b)))
+
+
+def _cut(rows: DataFrame, shifts: str) -> DataFrame:
+    """Each piece of texts compared as ones of length ``of``, at its place moved by each of ``shifts``.
+
+    ``key`` stands for the pieces taken so far, ``rest`` is the text without them.
+    """
+    return (rows.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("edits"))))
+            .withColumn("start", F.expr("of * piece div (edits + 1)").cast("int"))
+            .withColumn("size", F.expr("of * (piece + 1) div (edits + 1) - start").cast("int"))
+            .withColumn("shift", F.explode(F.expr(shifts))).withColumn("at", F.expr("start + shift"))
+            .filter("at >= 0 AND at + size <= char_length(rest)")
+            .select("text", "edits", F.expr("of - size").alias("of"),
+                    F.expr("xxhash64(key, of, piece, substring(rest, at + 1, size))").alias("key"),
+                    F.expr("concat(substring(rest, 1, at), substring(rest, at + size + 1))").alias("rest")))
+
+
+def likely_pairs(texts: DataFrame) -> Iterator[DataFrame]:
+    """Pairs ``short, long`` among distinct ``texts(text)``, every close pair among them, in several parts."""
+    sized = texts.select("text", F.col("text").alias("rest"), F.char_length("text").alias("size"))
+    shorts = sized.withColumn("of", F.col("size"))
+    longs = sized.withColumn("of", F.explode(F.expr(f"sequence(greatest(1, size - {MAX_EDITS}), size)")))
+    shorts, longs = (rows.withColumn("edits", _edits(F.col("of"))).filter("edits > 0 AND size - of <= edits")
+                     .withColumn("key", F.col("of").cast("long")) for rows in (shorts, longs))
+    while True:
+        shorts = _cut(shorts, "array(0)")
+        # as many edits before the piece as there are pieces, the others behind it
+        longs = _cut(longs, "sequence(greatest(-piece, char_length(rest) - of - edits + piece), "
+                            "least(piece, char_length(rest) - of + edits - piece))")
+        common = checkpointed(shorts.filter("of > edits").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+                              .filter(F.col("n") > MANY_TEXTS).select("key"))
+        yield (shorts.join(common, "key", "left_anti").select("key", F.col("text").alias("short"))
+               .join(longs.select("key", F.col("text").alias("long")), "key").filter("short <> long").drop("key"))
+        if common.isEmpty():
+            return
+        shorts, longs = (checkpointed(rows.join(common, "key", "left_semi").distinct()) for rows in (shorts, longs))
+
+
 def close_texts(texts: DataFrame) -> DataFrame:
     """Pairs of different close texts among distinct ``texts(text)``: ``a, b, distance``, in both orders."""
-    sized = texts.select("text", F.char_length("text").alias("size"))
-    pieces = (sized.withColumn("edits", _edits(F.col("size"))).filter("edits > 0")
-              .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("edits"))))
-              .withColumn("start", F.expr("size * piece div (edits + 1)").cast("int"))
-              .withColumn("end", F.expr("size * (piece + 1) div (edits + 1)").cast("int"))
-              .select(F.col("text").alias("short"), F.col("size").alias("of"), "piece",
-                      F.expr("substring(text, start + 1, end - start)").alias("part")))
-    # the same places in texts that are as long or longer
-    probes = (sized.withColumn("of", F.explode(F.expr(f"sequence(greatest(1, size - {MAX_EDITS}), size)")))
-              .withColumn("edits", _edits(F.col("of"))).filter("size - of <= edits AND edits > 0")
-              .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("edits"))))
-              .withColumn("start", F.expr("of * piece div (edits + 1)").cast("int"))
-              .withColumn("end", F.expr("of * (piece + 1) div (edits + 1)").cast("int"))
-              .withColumn("at", F.explode(F.expr("sequence(greatest(0, start - edits), start + edits)")))
-              .filter("at + end - start <= size")
-              .select(F.col("text").alias("long"), "of", "piece", F.expr("substring(text, at + 1, end - start)").alias("part"))
-              .distinct())
-    pairs = (pieces.join(probes, ["of", "piece", "part"]).filter("short <> long")
-             .select(F.least("short", "long").alias("a"), F.greatest("short", "long").alias("b")).distinct())
-    limit = _edits(F.least(F.char_length("a"), F.char_length("b")))
-    close = (pairs.withColumn("distance", F.levenshtein("a", "b", MAX_EDITS))
-             .filter((F.col("distance") >= 0) & (F.col("distance") <= limit)))
+    parts = [pairs.select(F.least("short", "long").alias("a"), F.greatest("short", "long").alias("b"))
+             .withColumn("distance", F.levenshtein("a", "b", MAX_EDITS))
+             .filter((F.col("distance") >= 0) & (F.col("distance") <= _limit("a", "b")))
+             for pairs in likely_pairs(texts)]
+    close = checkpointed(reduce(DataFrame.unionByName, parts).distinct())
     return close.unionByName(close.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
 
 
-def _close_ids(people: DataFrame, column: str) -> DataFrame:
-    """``id_a, id_b`` of people whose texts in ``column`` are equal or close."""
-    known = people.filter(F.col(column).isNotNull()).select("id", F.col(column).alias("text"))
-    texts = checkpointed(known.select("text").distinct())
+def _close_people(people: DataFrame, column: str) -> DataFrame:
+    """Pairs of people whose texts in ``column`` are equal or close, with both distances."""
+    texts = checkpointed(people.select(F.col(column).alias("text")).filter("text IS NOT NULL").distinct())
     close = close_texts(texts).select("a", "b").unionByName(texts.select(F.col("text").alias("a"), F.col("text").alias("b")))
-    left = known.select(F.col("id").alias("id_a"), F.col("text").alias("a"))
-    right = known.select(F.col("id").alias("id_b"), F.col("text").alias("b"))
-    return left.join(close, "a").join(right, "b").filter("id_a < id_b").select("id_a", "id_b")
+    left, right = (people.select(F.col(column).alias(side), *[F.col(c).alias(f"{c}_{side}") for c in people.columns])
+                   for side in ("a", "b"))
+    return left.join(close, "a").join(right, "b").filter("id_a < id_b").select(
+        "id_a", "id_b", F.levenshtein("name_a", "name_b").alias("name_distance"),
+        F.levenshtein("email_a", "email_b").alias("email_distance"), _limit("name_a", "name_b").alias("name_limit"))
 
 
 def misspelt_profiles(profiles: DataFrame) -> DataFrame:
@@ -83,12 +116,9 @@ def misspelt_profiles(profiles: DataFrame) -> DataFrame:
     """
     people = checkpointed(latest_profile_rows(profiles).select(
         "id", compared("name").alias("name"), compared("email").alias("email")))
-    pairs = _close_ids(people, "name").unionByName(_close_ids(people, "email")).distinct()
-    a = people.select(F.col("id").alias("id_a"), F.col("name").alias("name_a"), F.col("email").alias("email_a"))
-    b = people.select(F.col("id").alias("id_b"), F.col("name").alias("name_b"), F.col("email").alias("email_b"))
-    return pairs.join(a, "id_a").join(b, "id_b").select(
-        "id_a", "id_b", F.levenshtein("name_a", "name_b").alias("name_distance"),
-        F.levenshtein("email_a", "email_b").alias("email_distance"))
+    by_name = _close_people(people, "name")
+    by_email = _close_people(people, "email").filter("name_distance IS NULL OR name_distance > name_limit")
+    return by_name.unionByName(by_email).drop("name_limit")
 
 
 def misspelt_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
