@@ -6,8 +6,10 @@ everything about the smaller ones, of which there can be far too many.
 
 The work is split by product.  A set is found in the group of its rarest
 product, which gets all orders with that product and at least two more frequent
-ones.  The most common products therefore have small groups.  Equal orders go
-there as one row with their number.
+ones.  The most common products therefore have small groups.  An order's products
+take part in a group only if enough orders hold them together with the group's
+product, since no set can have the others; most orders then drop out.  Equal
+orders go there as one row with their number.
 """
 
 from __future__ import annotations
@@ -18,53 +20,35 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.session import checkpointed
+from orderlake.session import checkpointed, shuffle_partitions
 from orderlake.sources import tables
 
 MIN_ORDERS = 2
 MIN_PRODUCTS = 3
 
 
-class _Orders:
-    """Orders of one group as bits of whole numbers, one number per product."""
-
-    def __init__(self, orders: list[list], counts: list[int]):
-        self.having: dict[tuple, int] = defaultdict(int)
-        self.by_digit: dict[int, int] = defaultdict(int)  # orders whose count has a binary digit
-        for i, (products, count) in enumerate(zip(orders, counts, strict=True)):
-            for p in products:
-                self.having[p] |= 1 << i
-            for digit in range(count.bit_length()):
-                if count >> digit & 1:
-                    self.by_digit[digit] |= 1 << i
-        self.products = sorted(self.having)  # rarest first
-
-    def number(self, some: int) -> int:
-        return sum((some & orders).bit_count() << digit for digit, orders in self.by_digit.items())
-
-    def common(self, some: int) -> list[tuple]:
-        """The products that are in all of some orders."""
-        return [p for p in self.products if some & self.having[p] == some]
-
-
 def closed_sets(orders: list[list], counts: list[int], rarest: tuple, min_orders: int) -> Iterator[tuple[list, int]]:
     """Closed sets whose rarest product is ``rarest``, with the number of orders that hold each.
 
-    Products are ``(frequency, id)``.  A closed set is extended by one product at
-    a time to the closed set of the orders left; each is reached only over its
-    own smallest way, the one that adds no product before the last one added.
+    Products are ``(frequency, id)``, and all orders hold ``rarest``.  A closed set
+    is extended by one product at a time to the closed set of the orders left;
+    each is reached only over its own smallest way, the one that adds no product
+    before the last one added.  A step looks only at the orders that hold its set,
+    so rare sets are cheap however many orders there are.
     """
-    known = _Orders(orders, counts)
-    todo = [(known.having[rarest], rarest, [])]
+    todo = [(range(len(orders)), rarest, [])]
     while todo:
         held, last, before = todo.pop()
-        products = known.common(held)
+        having: dict[tuple, list[int]] = defaultdict(list)
+        for i in held:
+            for p in orders[i]:
+                having[p].append(i)
+        products = sorted(p for p, some in having.items() if len(some) == len(held))
         if [p for p in products if p < last] != [p for p in before if p < last]:
             continue
-        yield products, known.number(held)
-        for p in known.products:
-            if p > last and p not in products and known.number(held & known.having[p]) >= min_orders:
-                todo.append((held & known.having[p], p, products))
+        yield products, sum(counts[i] for i in held)
+        todo += [(some, p, products) for p, some in having.items()
+                 if p > last and len(some) < len(held) and sum(counts[i] for i in some) >= min_orders]
 
 
 def frequent_product_sets(order_lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
@@ -75,9 +59,21 @@ def frequent_product_sets(order_lines: DataFrame, min_orders: int = MIN_ORDERS)
     baskets = (rows.join(often, "product_id").groupBy("order_id")
                .agg(F.sort_array(F.collect_list(F.struct("n", "product_id"))).alias("products"))
                .filter(F.size("products") >= MIN_PRODUCTS).groupBy("products").agg(F.count(F.lit(1)).alias("count")))
+    baskets = checkpointed(baskets).withColumn("basket", F.monotonically_increasing_id())
     # an order takes part for each product that has two more frequent ones in it
-    groups = checkpointed(baskets).select("products", "count", F.explode(F.slice(
-        "products", F.lit(1), F.size("products") - (MIN_PRODUCTS - 1))).alias("rarest"))
+    pairs = baskets.select("basket", "count", "products", F.explode(F.slice(
+        "products", F.lit(1), F.size("products") - (MIN_PRODUCTS - 1))).alias("rarest")).select(
+        "basket", "count", "rarest", F.explode("products").alias("product"))
+    together = pairs.groupBy("rarest", "product").agg(F.sum("count").alias("orders")).filter(F.col("orders") >= min_orders)
+    groups = (pairs.join(together, ["rarest", "product"], "left_semi").groupBy("basket", "count", "rarest")
+              .agg(F.sort_array(F.collect_list("product")).alias("products"))
+              .filter(F.expr(f"size(filter(products, p -> p > rarest)) >= {MIN_PRODUCTS - 1}"))
+              .groupBy("rarest", "products").agg(F.sum("count").alias("count")))
+    groups = checkpointed(groups.select("rarest.n", "rarest.product_id", "products", "count"))
+    enough = groups.groupBy("n", "product_id").agg(F.sum("count").alias("orders")).filter(F.col("orders") >= min_orders)
+    # few rows can be much work, so they are spread whatever their size
+    groups = groups.join(enough, ["n", "product_id"], "left_semi").repartition(
+        shuffle_partitions(order_lines.sparkSession), "n", "product_id")
 
     def mine(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         orders = [[(p["n"], p["product_id"]) for p in products] for products in group["products"]]
@@ -86,8 +82,7 @@ def frequent_product_sets(order_lines: DataFrame, min_orders: int = MIN_ORDERS)
                 if len(products) >= MIN_PRODUCTS and n >= min_orders]
         return pd.DataFrame(rows, columns=["products", "orders"])
 
-    return groups.groupBy(F.col("rarest.n").alias("n"), F.col("rarest.product_id").alias("product_id")).applyInPandas(
-        mine, "products array<bigint>, orders bigint")
+    return groups.groupBy("n", "product_id").applyInPandas(mine, "products array<bigint>, orders bigint")
 
 
 def frequent_product_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:

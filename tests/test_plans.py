@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from orderlake.plans import calendar, customers, merge, products, quality, reports
+from orderlake.plans import calendar, customers, merge, product_sets, products, quality, reports
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,7 @@ def test_hot_customer_rows_are_joined_apart(spark, tables_dir):
     plan = plan_of(merge.load_and_merge_job(spark, tables_dir))
     assert "Union" in plan
     assert "(customer_id#" in plan and "= 7)" in plan
+
+
+def test_product_groups_are_spread_though_they_are_small(spark, tables_dir):
+    assert "REPARTITION_BY_NUM" in plan_of(product_sets.frequent_product_sets_job(spark, tables_dir))
