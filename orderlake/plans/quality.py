@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake import schemas
@@ -72,26 +74,24 @@ def file_ingest_audit(order_lines: DataFrame) -> DataFrame:
 def column_quality(order_lines: DataFrame) -> DataFrame:
     """Nulls, blanks, NaN and distinct values of every order-line column.
 
-    One aggregate computes every measure of every column; the result row is
-    then unpivoted to one row per column.
+    The values of each column are counted on their own, so that a task holds
+    those of one column at a time; the measures follow from these counts.
     """
-    text_cols = {f.name for f in schemas.ORDER_LINES.fields if f.dataType.simpleString() == "string"}
-    measures = [F.count(F.lit(1)).alias("rows")]
-    for c in schemas.ORDER_LINE_COLUMNS:
-        measures.append((F.count(F.lit(1)) - F.count(c)).alias(f"{c}__null"))
-        blank = (F.count(F.when(F.col(c).rlike(r"^\s*$"), F.lit(1))) if c in text_cols
-                 else F.lit(0).cast("bigint"))
-        measures.append(blank.alias(f"{c}__blank"))
-        nan = (F.count(F.when(F.isnan(c), F.lit(1))) if c == "price" else F.lit(0).cast("bigint"))
-        measures.append(nan.alias(f"{c}__nan"))
-        measures.append(F.count_distinct(c).alias(f"{c}__distinct"))
-    one = order_lines.agg(*measures)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col("rows").alias("rows"),
-                     F.col(f"{c}__null").alias("null_count"), F.col(f"{c}__blank").alias("blank_count"),
-                     F.col(f"{c}__nan").alias("nan_count"),
-                     F.col(f"{c}__distinct").alias("distinct_count"))
-            for c in schemas.ORDER_LINE_COLUMNS]
-    return one.select(F.inline(F.array(*rows)))
+    value, never = F.col("value"), F.lit(False)
+
+    def rows(which: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0).cast("bigint"))
+
+    columns = []
+    for field in schemas.ORDER_LINES.fields:
+        kind = field.dataType.simpleString()
+        counts = order_lines.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        columns.append(counts.agg(
+            rows(F.lit(True)).alias("rows"), rows(value.isNull()).alias("null_count"),
+            rows(value.rlike(r"^\s*$") if kind == "string" else never).alias("blank_count"),
+            rows(F.isnan(value) if kind == "double" else never).alias("nan_count"),
+            F.count(value).alias("distinct_count")).select(F.lit(field.name).alias("column_name"), "*"))
+    return reduce(DataFrame.unionByName, columns)
 
 
 def preview_rows(order_lines: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
