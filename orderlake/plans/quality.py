@@ -43,13 +43,21 @@ def distinct_order_lines(order_lines: DataFrame) -> DataFrame:
 
 
 def order_id_collisions(order_lines: DataFrame) -> DataFrame:
-    """Order numbers used for several customers or several order days."""
+    """Order numbers used for several customers or several order days.
+
+    Customers and days are told apart one after the other, so that a task holds
+    each line's order number with one of them at a time.
+    """
     text = strip_space("order_date")
-    agg = order_lines.groupBy("order_id").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct(F.when(text != "", text)).alias("order_dates"),
-        F.count(F.lit(1)).alias("lines"))
-    return agg.filter((F.col("customers") > 1) | (F.col("order_dates") > 1))
+    customers = order_lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("lines")).select(
+        "order_id", F.col("customer_id").isNotNull().cast("bigint").alias("customers"),
+        F.lit(0).cast("bigint").alias("order_dates"), "lines")
+    days = order_lines.select("order_id", text.alias("day")).filter(F.col("day") != "").distinct().select(
+        "order_id", F.lit(0).cast("bigint").alias("customers"),
+        F.lit(1).cast("bigint").alias("order_dates"), F.lit(0).cast("bigint").alias("lines"))
+    return customers.unionByName(days).groupBy("order_id").agg(
+        *[F.sum(c).alias(c) for c in ("customers", "order_dates", "lines")]
+    ).filter((F.col("customers") > 1) | (F.col("order_dates") > 1))
 
 
 def file_ingest_audit(order_lines: DataFrame) -> DataFrame:

@@ -72,6 +72,6 @@ def test_product_groups_are_spread_though_they_are_small(spark, tables_dir):
     assert "REPARTITION_BY_NUM" in plan_of(product_sets.frequent_product_sets_job(spark, tables_dir))
 
 
-@pytest.mark.parametrize("job", [quality.column_quality_job], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [quality.column_quality_job, quality.order_id_collisions_job], ids=lambda j: j.__name__)
 def test_distinct_counts_do_not_repeat_every_line(spark, tables_dir, job):
     assert "Expand" not in plan_of(job(spark, tables_dir))
