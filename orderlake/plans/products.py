@@ -13,6 +13,8 @@ TOP_N = 5
 MIN_PAIR_ORDERS = 2
 # Products of one order per salt value.
 PAIR_SALT_ROWS = 2000
+# Pairs that one task makes and counts.
+TASK_PAIRS = 500_000
 
 
 def product_summary(order_lines: DataFrame) -> DataFrame:
@@ -58,19 +60,23 @@ def product_pairs(order_lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) ->
     the square of its products, so a large order (a reused number, say) is
     split by its size: one side is spread over salt values by product and the
     other side is repeated once per salt, which divides the order's pairs
-    evenly over the salts without dropping any.
+    evenly over the salts without dropping any.  There are as many tasks as the
+    number of pairs asks for, so each one counts a bounded number.
     """
     baskets = checkpointed(order_lines.filter(F.col("product_id").isNotNull())
                            .select("order_id", "product_id").distinct())
     often = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
     baskets = baskets.join(often, "product_id", "left_semi")
-    salts = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / PAIR_SALT_ROWS).cast("int").alias("salts"))
+    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    salts = sizes.select("order_id", F.ceil(F.col("n") / PAIR_SALT_ROWS).cast("int").alias("salts"))
+    tasks = 1 + int(sizes.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0) // TASK_PAIRS
     baskets = checkpointed(baskets.join(salts.filter("salts > 1"), "order_id", "left")
                            .withColumn("salts", F.coalesce("salts", F.lit(1))))
     a = baskets.select("order_id", F.col("product_id").alias("product_a"),
                        F.pmod(F.xxhash64("product_id"), F.col("salts")).cast("int").alias("salt"))
     b = baskets.select("order_id", F.col("product_id").alias("product_b"),
                        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+    a, b = (side.repartition(tasks, "order_id", "salt") for side in (a, b))
     pairs = a.join(b, ["order_id", "salt"]).filter(F.col("product_a") < F.col("product_b"))
     counted = (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
                .filter(F.col("orders") >= min_orders))

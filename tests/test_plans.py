@@ -75,3 +75,11 @@ def test_product_groups_are_spread_though_they_are_small(spark, tables_dir):
 @pytest.mark.parametrize("job", [quality.column_quality_job, quality.order_id_collisions_job], ids=lambda j: j.__name__)
 def test_distinct_counts_do_not_repeat_every_line(spark, tables_dir, job):
     assert "Expand" not in plan_of(job(spark, tables_dir))
+
+
+def test_pairs_are_made_in_as_many_tasks_as_they_need(spark, tables_dir, monkeypatch):
+    once = sorted(products.product_pairs_job(spark, tables_dir).collect())
+    monkeypatch.setattr(products, "TASK_PAIRS", 5000)
+    split = products.product_pairs_job(spark, tables_dir)
+    assert "REPARTITION_BY_NUM" in plan_of(split)
+    assert sorted(split.collect()) == once
