@@ -46,12 +46,13 @@ def consolidated_sales_load(order_lines: DataFrame, csv_lines: DataFrame, profil
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Distinct rows that two tables do not hold equally often, with their copies in each.
 
-    Copies are counted before rows are shuffled, so a row repeated very often
-    stays one row.  Nulls are equal, and so are NaNs.
+    Rows are dealt out by their values before copies are counted, so a task holds
+    a small share of the different rows, however many a stored file has.  Copies
+    of a row add no memory.  Nulls are equal, and so are NaNs.
     """
     both = (before.withColumn("copies_before", F.lit(1)).withColumn("copies_after", F.lit(0))
             .unionByName(after.withColumn("copies_before", F.lit(0)).withColumn("copies_after", F.lit(1))))
-    return both.groupBy(*after.columns).agg(
+    return both.repartition(*after.columns).groupBy(*after.columns).agg(
         F.sum("copies_before").alias("copies_before"), F.sum("copies_after").alias("copies_after")
     ).filter("copies_before != copies_after")
 

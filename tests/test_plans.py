@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from orderlake.plans import calendar, customers, merge, product_sets, products, quality, reports
+from orderlake.plans import calendar, customers, merge, product_sets, products, quality, reloads, reports
+from orderlake.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -68,18 +69,24 @@ def test_hot_customer_rows_are_joined_apart(spark, tables_dir):
     assert "(customer_id#" in plan and "= 7)" in plan
 
 
-def test_product_groups_are_spread_though_they_are_small(spark, tables_dir):
-    assert "REPARTITION_BY_NUM" in plan_of(product_sets.frequent_product_sets_job(spark, tables_dir))
-
-
 @pytest.mark.parametrize("job", [quality.column_quality_job, quality.order_id_collisions_job], ids=lambda j: j.__name__)
 def test_distinct_counts_do_not_repeat_every_line(spark, tables_dir, job):
     assert "Expand" not in plan_of(job(spark, tables_dir))
 
 
+def test_changed_rows_are_dealt_out_before_they_are_counted(spark, tables_dir):
+    lines = tables.order_lines(spark, tables_dir)
+    plan = plan_of(reloads.row_changes(lines.limit(99), lines))
+    assert plan.find("HashAggregate") < plan.rfind("HashAggregate") < plan.find("REPARTITION_BY_COL")
+
+
 def test_pairs_are_made_in_as_many_tasks_as_they_need(spark, tables_dir, monkeypatch):
     once = sorted(products.product_pairs_job(spark, tables_dir).collect())
     monkeypatch.setattr(products, "TASK_PAIRS", 5000)
     split = products.product_pairs_job(spark, tables_dir)
     assert "REPARTITION_BY_NUM" in plan_of(split)
     assert sorted(split.collect()) == once
+
+
+def test_product_groups_are_spread_though_they_are_small(spark, tables_dir):
+    assert "REPARTITION_BY_NUM" in plan_of(product_sets.frequent_product_sets_job(spark, tables_dir))
