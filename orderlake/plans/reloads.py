@@ -32,7 +32,7 @@ def consolidated_sales_load(order_lines: DataFrame, csv_lines: DataFrame, profil
     typed = distinct_order_lines(order_lines).withColumn("channel", F.lit(None).cast("string"))
     columns = [*SALE_COLUMNS, "order_date"]
     sales = checkpointed(typed.select(*columns).unionByName(landed.select(*columns)))
-    newest = newest_of_both(profiles, payloads).drop("fetched_at")
+    newest = checkpointed(newest_of_both(profiles, payloads).drop("fetched_at"))  # decoded once for all reads
     rows = skew_aware_left_join(sales, newest, "customer_id", "id", null_safe=True).select(
         *SALE_COLUMNS, order_day("order_date").alias("order_day"), line_revenue().alias("total_sales"),
         *schemas.PROFILE_JOIN_COLUMNS)

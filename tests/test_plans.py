@@ -6,6 +6,7 @@ import pytest
 
 from orderlake.plans import calendar, customers, merge, product_sets, products, quality, reloads, reports
 from orderlake.sources import tables
+from orderlake.sources.store import TableStore
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +91,11 @@ def test_pairs_are_made_in_as_many_tasks_as_they_need(spark, tables_dir, monkeyp
 
 def test_product_groups_are_spread_though_they_are_small(spark, tables_dir):
     assert "REPARTITION_BY_NUM" in plan_of(product_sets.frequent_product_sets_job(spark, tables_dir))
+
+
+def test_consolidated_load_decodes_profiles_once(spark, tables_dir, fresh_root, monkeypatch):
+    joined, join = [], reloads.skew_aware_left_join
+    monkeypatch.setattr(reloads, "skew_aware_left_join", lambda left, right, *a, **k: joined.append(right) or join(left, right, *a, **k))
+    read = (tables.order_lines, tables.csv_lines, tables.user_profiles, tables.profile_payloads)
+    reloads.consolidated_sales_load(*(r(spark, tables_dir) for r in read), TableStore(spark, fresh_root))
+    assert "FileScan" not in plan_of(joined[0])
