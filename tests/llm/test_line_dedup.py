@@ -1,4 +1,5 @@
 import random
+import time
 
 from orderlake.llm.line_dedup import delete_repeated_passages, without_repeated_passages
 
@@ -59,3 +60,13 @@ def test_odd_texts(spark):
     got = {r["doc_id"]: r["text"] for r in without_repeated_passages(docs).collect()}
     assert got == {1: passage, 2: "own words\nmore", 4: None, 5: "", 6: "short", 7: "short"}
     assert delete_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_text_of_many_lines_is_cut_in_one_go(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    lines = [f"line {i}" for i in range(60_000)]
+    docs = spark.createDataFrame([(1, passage), (2, "\n".join([*lines, passage, "end"]))], "doc_id long, text string")
+    start = time.monotonic()
+    got = {r["doc_id"]: r["text"] for r in delete_repeated_passages(docs).collect()}
+    assert got == {1: passage, 2: "\n".join([*lines, "end"])}
+    assert time.monotonic() - start < 60  # splitting the text again for every line takes minutes
