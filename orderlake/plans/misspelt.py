@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from orderlake.functions import strip_space
 from orderlake.plans.profiles import latest_profile_rows
-from orderlake.session import checkpointed
+from orderlake.session import checkpointed, shuffle_partitions
 from orderlake.sources import tables
 
 MAX_EDITS = 2
@@ -59,8 +59,10 @@ def _cut(rows: DataFrame, shifts: str) -> DataFrame:
     return (rows.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("edits"))))
             .withColumn("start", F.expr("of * piece div (edits + 1)").cast("int"))
             .withColumn("size", F.expr("of * (piece + 1) div (edits + 1) - start").cast("int"))
-            .withColumn("shift", F.explode(F.expr(shifts))).withColumn("at", F.expr("start + shift"))
+            .select("*", F.posexplode(F.expr(shifts)).alias("turn", "shift")).withColumn("at", F.expr("start + shift"))
             .filter("at >= 0 AND at + size <= char_length(rest)")
+            # in a run of one character the next place gives the same piece and rest again
+            .filter("turn = 0 OR at = 0 OR substring(rest, at, size) <> substring(rest, at + 1, size)")
             .select("text", "edits", F.expr("of - size").alias("of"),
                     F.expr("xxhash64(key, of, piece, substring(rest, at + 1, size))").alias("key"),
                     F.expr("concat(substring(rest, 1, at), substring(rest, at + size + 1))").alias("rest")))
@@ -78,20 +80,26 @@ def likely_pairs(texts: DataFrame) -> Iterator[DataFrame]:
         # as many edits before the piece as there are pieces, the others behind it
         longs = _cut(longs, "sequence(greatest(-piece, char_length(rest) - of - edits + piece), "
                             "least(piece, char_length(rest) - of + edits - piece))")
-        common = checkpointed(shorts.filter("of > edits").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-                              .filter(F.col("n") > MANY_TEXTS).select("key"))
-        yield (shorts.join(common, "key", "left_anti").select("key", F.col("text").alias("short"))
-               .join(longs.select("key", F.col("text").alias("long")), "key").filter("short <> long").drop("key"))
-        if common.isEmpty():
+        common = (shorts.filter("of > edits").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+                  .filter(F.col("n") > MANY_TEXTS).select("key").cache())
+        more = common.count()  # now its size is known, so a small table needs no shuffle of the pieces
+        rare_shorts, rare_longs = (rows.join(common, "key", "left_anti").select("key", F.col("text").alias(side))
+                                   for rows, side in ((shorts, "short"), (longs, "long")))
+        # texts of equal length meet in both orders
+        yield (rare_shorts.join(rare_longs, "key").drop("key")
+               .filter("short < long OR char_length(short) < char_length(long)"))
+        if more:
+            shorts, longs = (checkpointed(rows.join(common, "key", "left_semi")) for rows in (shorts, longs))
+        common.unpersist()
+        if not more:
             return
-        shorts, longs = (checkpointed(rows.join(common, "key", "left_semi").distinct()) for rows in (shorts, longs))
 
 
 def close_texts(texts: DataFrame) -> DataFrame:
     """Pairs of different close texts among distinct ``texts(text)``: ``a, b, distance``, in both orders."""
-    parts = [pairs.select(F.least("short", "long").alias("a"), F.greatest("short", "long").alias("b"))
-             .withColumn("distance", F.levenshtein("a", "b", MAX_EDITS))
-             .filter((F.col("distance") >= 0) & (F.col("distance") <= _limit("a", "b")))
+    parts = [checkpointed(pairs.select(F.least("short", "long").alias("a"), F.greatest("short", "long").alias("b"))
+                          .withColumn("distance", F.levenshtein("a", "b", MAX_EDITS))
+                          .filter((F.col("distance") >= 0) & (F.col("distance") <= _limit("a", "b"))))
              for pairs in likely_pairs(texts)]
     close = checkpointed(reduce(DataFrame.unionByName, parts).distinct())
     return close.unionByName(close.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
@@ -99,7 +107,9 @@ def close_texts(texts: DataFrame) -> DataFrame:
 
 def _close_people(people: DataFrame, column: str) -> DataFrame:
     """Pairs of people whose texts in ``column`` are equal or close, with both distances."""
-    texts = checkpointed(people.select(F.col(column).alias("text")).filter("text IS NOT NULL").distinct())
+    texts = people.select(F.col(column).alias("text")).filter("text IS NOT NULL").distinct()
+    # a small text makes many pieces, so texts are spread whatever their size
+    texts = checkpointed(texts.repartition(shuffle_partitions(people.sparkSession), "text"))
     close = close_texts(texts).select("a", "b").unionByName(texts.select(F.col("text").alias("a"), F.col("text").alias("b")))
     left, right = (people.select(F.col(column).alias(side), *[F.col(c).alias(f"{c}_{side}") for c in people.columns])
                    for side in ("a", "b"))
