frequent_product_sets: shuffle each pair of products once

Symptom: frequent_product_sets shuffled 414 MB for 3,636,000 order lines of which it needs two columns.
Evidence: More than half of it were pairs of products of an order. Most pairs were made in both orders and shuffled twice, to count them and to look the counts up. Orders with one or two products, which hold no set, went through two shuffles before they were dropped.
Fix: Lines are grouped by order first and small orders leave there. Each pair is made and counted once; only pairs that enough orders share are then dealt to the groups of both products. No table is newly broadcast.
Effect: at 1 GB of input CPU 742 -> 510 s, shuffle 4.73 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 5310 -> 4269 s, shuffle 35.82 -> 28.27 GB, spill 3.94 -> 2.42 GB, read 1.21 -> 1.21 GB, longest task 64 -> 40 s, peak JVM execution memory of a task 1838 -> 1544 MB.

@@ -51,22 +51,38 @@ def closed_sets(orders: list[list], counts: list[int], rarest: tuple, min_orders
                  if p > last and len(some) < len(held) and sum(counts[i] for i in some) >= min_orders]
 
 
+def shared_pairs(baskets: DataFrame) -> DataFrame:
+    """Each basket's pairs of products, once: ``basket, count, rarer, other, both``.
+
+    A basket takes part in the group of each product that has two more frequent
+    ones in it.  One product of a pair at least does, and ``both`` may do.
+    """
+    return baskets.select("*", F.posexplode(F.slice(
+        "products", F.lit(1), F.size("products") - (MIN_PRODUCTS - 1))).alias("at", "rarer")).select(
+        "basket", "count", "rarer", F.element_at("products", -MIN_PRODUCTS).alias("last"),
+        F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("other")).select(
+        "basket", "count", "rarer", "other", (F.col("other") <= F.col("last")).alias("both"))
+
+
 def frequent_product_sets(order_lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """``products, orders``: closed sets of at least three products that ``min_orders`` orders hold."""
-    rows = order_lines.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
-        "order_id", "product_id").distinct()
+    # an order with fewer products holds no set
+    orders = checkpointed(order_lines.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+                          .agg(F.collect_set("product_id").alias("products")).filter(F.size("products") >= MIN_PRODUCTS))
+    rows = orders.select("order_id", F.explode("products").alias("product_id"))
     often = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
     baskets = (rows.join(often, "product_id").groupBy("order_id")
                .agg(F.sort_array(F.collect_list(F.struct("n", "product_id"))).alias("products"))
                .filter(F.size("products") >= MIN_PRODUCTS).groupBy("products").agg(F.count(F.lit(1)).alias("count")))
     baskets = checkpointed(baskets).withColumn("basket", F.monotonically_increasing_id())
-    # an order takes part for each product that has two more frequent ones in it
-    pairs = baskets.select("basket", "count", "products", F.explode(F.slice(
-        "products", F.lit(1), F.size("products") - (MIN_PRODUCTS - 1))).alias("rarest")).select(
-        "basket", "count", "rarest", F.explode("products").alias("product"))
-    together = pairs.groupBy("rarest", "product").agg(F.sum("count").alias("orders")).filter(F.col("orders") >= min_orders)
-    groups = (pairs.join(together, ["rarest", "product"], "left_semi").groupBy("basket", "count", "rarest")
-              .agg(F.sort_array(F.collect_list("product")).alias("products"))
+    pairs = shared_pairs(baskets)
+    together = pairs.groupBy("rarer", "other").agg(F.sum("count").alias("orders")).filter(F.col("orders") >= min_orders)
+    one, two = (F.struct(F.col(a).alias("rarest"), F.col(b).alias("product"))
+                for a, b in (("rarer", "other"), ("other", "rarer")))
+    groups = (pairs.join(together, ["rarer", "other"], "left_semi")
+              .select("basket", "count", F.inline(F.when(F.col("both"), F.array(one, two)).otherwise(F.array(one))))
+              .groupBy("basket", "count", "rarest")
+              .agg(F.sort_array(F.array_append(F.collect_list("product"), F.col("rarest"))).alias("products"))
               .filter(F.expr(f"size(filter(products, p -> p > rarest)) >= {MIN_PRODUCTS - 1}"))
               .groupBy("rarest", "products").agg(F.sum("count").alias("count")))
     groups = checkpointed(groups.select("rarest.n", "rarest.product_id", "products", "count"))

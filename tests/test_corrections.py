@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from orderlake import schemas
 from orderlake.plans.corrections import returns_to_purchases, returns_to_purchases_job
-from orderlake.plans.product_sets import frequent_product_sets, frequent_product_sets_job
+from orderlake.plans.product_sets import frequent_product_sets, frequent_product_sets_job, shared_pairs
 from orderlake.sources import tables
 from tests.brute_force import parse_day
 
@@ -78,3 +78,18 @@ def test_product_sets_equal_all_intersections(spark, data_root):
     rows = tables.order_lines(spark, f"{data_root}/sf0.01").select("order_id", "product_id").collect()
     got = frequent_product_sets_job(spark, f"{data_root}/sf0.01").collect()
     assert sorted((tuple(r.products), r.orders) for r in got) == sorted(sets_by_intersection(rows))
+
+
+def test_product_pairs_of_an_order_are_made_once(spark):
+    baskets = spark.createDataFrame([(0, 2, [(1, 8), (2, 5), (2, 6), (4, 1)]), (1, 1, [(2, 5), (2, 6), (4, 1)])],
+                                    "basket long, count long, products array<struct<n: long, product_id: long>>")
+    got = [(r.basket, r.rarer.product_id, r.other.product_id, r.both) for r in shared_pairs(baskets).collect()]
+    assert sorted(got) == [(0, 5, 1, False), (0, 5, 6, False), (0, 8, 1, False), (0, 8, 5, True), (0, 8, 6, False),
+                           (1, 5, 1, False), (1, 5, 6, False)]
+
+
+def test_product_sets_ignore_missing_ids_and_repeated_lines(spark):
+    pairs = [(o, p) for o in (1, 2) for p in (7, 8, 9, None)] * 2 + [(None, p) for p in (7, 8, 9)] + [(3, None), (4, 7)]
+    lines = spark.createDataFrame([(o, 1, p, 1, 1.0, None, "f", T) for o, p in pairs], schemas.ORDER_LINES)
+    assert [tuple(r) for r in frequent_product_sets(lines).collect()] == [([7, 8, 9], 2)]
+    assert frequent_product_sets(lines.limit(0)).isEmpty()
